@@ -16,15 +16,7 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions.columns import epoch_seconds_to_time
-from sightline.functions.json import (
-    INTEGER,
-    STRING,
-    FieldRule,
-    json_field_is_null,
-    json_field_type,
-    json_field_value,
-    json_is_object,
-)
+from sightline.functions.json import INTEGER, STRING, FieldRule, json_field_type, json_is_object
 
 # The payload fields of a detection message, in output order.
 FEED_FIELDS = (
@@ -44,20 +36,25 @@ WRONG_TYPE = "wrong_type"
 REASON = "reason"
 EVENT_TIME = "event_time"
 _PARSED = "_parsed"
+_IS_OBJECT = "_is_object"
+
 
+def _type_column(rule: FieldRule) -> str:
+    return f"_type_{rule.name}"
 
-def _reason(parsed: Column) -> Column:
+
+def _reason() -> Column:
     missing = F.lit(False)
     wrong = F.lit(False)
     for rule in FEED_FIELDS:
-        absent = json_field_is_null(parsed, rule.name)
-        mistyped = ~absent & (json_field_type(parsed, rule.name) != F.lit(rule.json_type))
+        found = F.col(_type_column(rule))
+        absent = found.isNull() | (found == F.lit("VOID"))
         if rule.required:
             missing = missing | absent
-        wrong = wrong | mistyped
+        wrong = wrong | (~absent & (found != F.lit(rule.json_type)))
     return (
         F.when(F.col("payload").isNull(), F.lit(NULL_PAYLOAD))
-        .when(parsed.isNull() | ~json_is_object(parsed), F.lit(NOT_JSON))
+        .when(F.col(_PARSED).isNull() | ~F.col(_IS_OBJECT), F.lit(NOT_JSON))
         .when(missing, F.lit(MISSING_FIELD))
         .when(wrong, F.lit(WRONG_TYPE))
     )
@@ -66,16 +63,26 @@ def _reason(parsed: Column) -> Column:
 def decode_feed(feed: DataFrame) -> DataFrame:
     """Add ``reason`` (null when valid), the five decoded fields and ``event_time``.
 
-    Works on a static or a streaming frame; it is a projection only.
+    Each payload is parsed once and each field's JSON type read once (the
+    optimizer keeps these in their own projection because later columns use
+    them several times). Works on a static or a streaming frame; it is a
+    projection only.
     """
     parsed = F.col(_PARSED)
-    fields = [json_field_value(parsed, rule).alias(rule.name) for rule in FEED_FIELDS]
-    return (
-        feed.withColumn(_PARSED, F.try_parse_json(F.col("payload")))
-        .select("*", _reason(parsed).alias(REASON), *fields)
-        .drop(_PARSED)
-        .withColumn(EVENT_TIME, epoch_seconds_to_time(S.DETECTED_AT))
+    with_types = feed.withColumn(_PARSED, F.try_parse_json(F.col("payload"))).select(
+        "*",
+        json_is_object(parsed).alias(_IS_OBJECT),
+        *[json_field_type(parsed, rule.name).alias(_type_column(rule)) for rule in FEED_FIELDS],
     )
+    fields = [
+        F.when(
+            F.col(_type_column(rule)) == F.lit(rule.json_type),
+            F.variant_get(parsed, f"$.{rule.name}", rule.spark_type),
+        ).alias(rule.name)
+        for rule in FEED_FIELDS
+    ]
+    decoded = with_types.select(*feed.columns, _reason().alias(REASON), *fields)
+    return decoded.withColumn(EVENT_TIME, epoch_seconds_to_time(S.DETECTED_AT))
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ for the old (location, item) and ``+1`` for the new one. The changelog is
 appended to a table; summing it per (location, item) gives the counts.
 
 Spark has no built-in arg-min state that emits retractions, so this is the
-one Python stateful function in the package (``applyInPandasWithState``):
-per id it keeps only the best copy so far, and drops that state once the
-watermark has passed the copy's time plus the retry window.
+one Python stateful function in the package (``applyInPandasWithState``).
+State is keyed by a hash bucket of the detection id, not by the id: one call
+per bucket and micro-batch handles all of the bucket's ids at once with
+pandas, instead of one Python call per id. A bucket's state holds the best
+copy of each of its ids still inside the retry window; ids whose best time
+plus the window has fallen behind the watermark are dropped.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from sightline.sources.feed import EVENT_TIME
 from sightline.streaming.dedup import DEFAULT_DELAY
 
 DELTA = "delta"
+DEFAULT_BUCKETS = 256
+_BUCKET = "_bucket"
 
 CHANGELOG_SCHEMA = T.StructType(
     [
@@ -37,12 +42,14 @@ CHANGELOG_SCHEMA = T.StructType(
     ]
 )
 
+# Per bucket: parallel arrays of the best copy of each id still in the window.
 _STATE_SCHEMA = T.StructType(
     [
-        T.StructField(S.DETECTED_AT, T.LongType()),
-        T.StructField(S.LOCATION, T.LongType()),
-        T.StructField(S.ITEM, T.StringType()),
-        T.StructField(S.CAMERA, T.LongType()),
+        T.StructField("ids", T.ArrayType(T.LongType())),
+        T.StructField("times", T.ArrayType(T.LongType())),
+        T.StructField("locations", T.ArrayType(T.LongType())),
+        T.StructField("items", T.ArrayType(T.StringType())),
+        T.StructField("cameras", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -53,59 +60,89 @@ def _interval_ms(delay: str) -> int:
     return int(float(amount) * factors[unit.rstrip("s")])
 
 
-def _changelog_function(delay_ms: int, columns: tuple[str, str, str, str]):
-    """The per-id state function, self-contained so workers need only pandas.
-
-    ``columns`` names the time, location, item and camera columns.
-    """
-    time_col, location_col, item_col, camera_col = columns
-    output_columns = [S.DETECTION, S.LOCATION, S.ITEM, DELTA]
-    null_stand_in = (0, 0, "", 0)
-
-    def rank_key(copy: tuple) -> tuple:
-        # (time, location, item, camera) ascending with nulls last.
-        return tuple((v is None, null_stand_in[i] if v is None else v) for i, v in enumerate(copy))
-
-    def plain(value, integral: bool):
-        if value is None or pd.isna(value):
-            return None
-        return int(value) if integral else value
+def _changelog_function(delay_ms: int):
+    """The per-bucket state function, self-contained so workers need only pandas."""
+    fields = ["id", "t", "loc", "item", "cam"]
+    order = ["id", "t", "loc", "item", "cam", "src"]
+    out_columns = [S.DETECTION, S.LOCATION, S.ITEM, DELTA]
+    in_columns = [S.DETECTION, S.DETECTED_AT, S.LOCATION, S.ITEM, S.CAMERA]
+
+    def frame(columns: dict) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "id": pd.array(columns["id"], dtype="Int64"),
+                "t": pd.array(columns["t"], dtype="Int64"),
+                "loc": pd.array(columns["loc"], dtype="Int64"),
+                "item": pd.array(columns["item"], dtype=object),
+                "cam": pd.array(columns["cam"], dtype="Int64"),
+            }
+        )
 
     def corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        if state.exists:
+            ids, times, locations, items, cameras = state.get
+            counted = frame({"id": ids, "t": times, "loc": locations, "item": items, "cam": cameras})
+        else:
+            counted = frame({name: [] for name in fields})
+        arrivals = [
+            frame(dict(zip(fields, (pdf[c].tolist() for c in in_columns))))
+            for pdf in batches
+            if len(pdf)
+        ]
+        changes = pd.DataFrame(columns=out_columns)
+        if arrivals:
+            candidates = pd.concat([counted.assign(src=0), *[a.assign(src=1) for a in arrivals]], ignore_index=True)
+            ranked = candidates.sort_values(order, na_position="last", kind="mergesort")
+            best = ranked.drop_duplicates("id", keep="first")
+            won = best[best["src"] == 1]
+            if len(won):
+                lost = counted[counted["id"].isin(won["id"])]
+                changes = pd.concat(
+                    [
+                        pd.DataFrame({S.DETECTION: lost["id"], S.LOCATION: lost["loc"], S.ITEM: lost["item"], DELTA: -1}),
+                        pd.DataFrame({S.DETECTION: won["id"], S.LOCATION: won["loc"], S.ITEM: won["item"], DELTA: 1}),
+                    ],
+                    ignore_index=True,
+                )
+            counted = best[fields]
+        watermark = state.getCurrentWatermarkMs()
+        counted = counted[counted["t"].astype("int64") * 1000 + delay_ms > watermark]
+        if len(counted):
+            state.update(
+                (
+                    counted["id"].astype("int64").tolist(),
+                    counted["t"].astype("int64").tolist(),
+                    [None if pd.isna(v) else int(v) for v in counted["loc"]],
+                    [None if v is None or v is pd.NA else v for v in counted["item"]],
+                    [None if pd.isna(v) else int(v) for v in counted["cam"]],
+                )
+            )
+            oldest = int(counted["t"].min()) * 1000 + delay_ms
+            state.setTimeoutTimestamp(max(oldest, watermark + 1))
+        elif state.exists:
             state.remove()
-            return
-        best = None
-        for pdf in batches:
-            rows = zip(pdf[time_col], pdf[location_col], pdf[item_col], pdf[camera_col])
-            for t, loc, item, cam in rows:
-                copy = (plain(t, True), plain(loc, True), plain(item, False), plain(cam, True))
-                if best is None or rank_key(copy) < rank_key(best):
-                    best = copy
-        if best is None:
-            return
-        counted = tuple(state.get) if state.exists else None
-        if counted is not None and rank_key(counted) <= rank_key(best):
-            return
-        changes = []
-        if counted is not None:
-            changes.append((key[0], counted[1], counted[2], -1))
-        changes.append((key[0], best[1], best[2], 1))
-        state.update(best)
-        state.setTimeoutTimestamp(max(best[0] * 1000 + delay_ms, state.getCurrentWatermarkMs() + 1))
-        out = pd.DataFrame(changes, columns=output_columns)
-        yield out.astype({output_columns[0]: "int64", output_columns[1]: "Int64", output_columns[3]: "int64"})
+        if len(changes):
+            yield changes.astype({S.DETECTION: "int64", S.LOCATION: "Int64", DELTA: "int64"})
 
     return corrections
 
 
-def earliest_changelog(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """+1/-1 rows per detection id as earlier copies arrive (append mode)."""
-    function = _changelog_function(_interval_ms(delay), (S.DETECTED_AT, S.LOCATION, S.ITEM, S.CAMERA))
+def earliest_changelog(
+    messages: DataFrame, delay: str = DEFAULT_DELAY, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """+1/-1 rows per detection id as earlier copies arrive (append mode).
+
+    ``buckets`` sets how many state groups the ids are hashed into; each
+    holds about (ids in the window / buckets) entries.
+    """
+    if buckets < 1:
+        raise ValueError(f"buckets must be at least 1, got {buckets}")
+    function = _changelog_function(_interval_ms(delay))
     return (
         messages.select(S.DETECTION, S.LOCATION, S.ITEM, S.CAMERA, S.DETECTED_AT, EVENT_TIME)
+        .withColumn(_BUCKET, F.pmod(F.xxhash64(S.DETECTION), F.lit(buckets)))
         .withWatermark(EVENT_TIME, delay)
-        .groupBy(S.DETECTION)
+        .groupBy(_BUCKET)
         .applyInPandasWithState(
             function,
             outputStructType=CHANGELOG_SCHEMA,
