@@ -20,8 +20,14 @@ def dedup_within_window(
 
     State for a key is kept until the watermark (latest event time seen minus
     ``delay``) passes the key's event time plus ``delay``, so it stays bounded
-    by the retry window. Rows older than the watermark are dropped as late;
-    Spark reports them as ``numRowsDroppedByWatermark`` in the query progress.
+    by the retry window. Spark reports rows its operator drops as late in
+    ``numRowsDroppedByWatermark`` of the query progress (see
+    :func:`sightline.streaming.job.dropped_as_late`). On Spark 4.1 this
+    operator passes a row that arrives behind the watermark on instead of
+    dropping it; if its id's state has already expired, the id is emitted
+    again. Those repeats are the price of bounded state, and
+    :func:`sightline.plans.reports.retry_window_profile` shows how often ids
+    are re-sent beyond the window.
 
     The first copy to arrive wins, not the earliest timestamp; the changelog
     of :mod:`sightline.streaming.corrections` handles corrections that
