@@ -2,8 +2,8 @@
 
 Run it with ``spark-submit``::
 
-    spark-submit -m sightline --input-a detections/ --input-b locations/ \\
-        --output top_items/ --top-x 5
+    spark-submit --py-files sightline.zip sightline/__main__.py \\
+        --input-a detections/ --input-b locations/ --output top_items/ --top-x 5
 
 The master, executors and memory come from ``spark-submit``; the job only
 builds the plan and writes it.

@@ -35,53 +35,69 @@ WRONG_TYPE = "wrong_type"
 
 REASON = "reason"
 EVENT_TIME = "event_time"
-_PARSED = "_parsed"
-_IS_OBJECT = "_is_object"
+_TYPES = "types"
 
 
-def _type_column(rule: FieldRule) -> str:
-    return f"_type_{rule.name}"
-
-
-def _reason() -> Column:
+def _reason(payload: Column, parsed: Column, types: Column) -> Column:
     missing = F.lit(False)
     wrong = F.lit(False)
     for rule in FEED_FIELDS:
-        found = F.col(_type_column(rule))
+        found = types[rule.name]
         absent = found.isNull() | (found == F.lit("VOID"))
         if rule.required:
             missing = missing | absent
         wrong = wrong | (~absent & (found != F.lit(rule.json_type)))
     return (
-        F.when(F.col("payload").isNull(), F.lit(NULL_PAYLOAD))
-        .when(F.col(_PARSED).isNull() | ~F.col(_IS_OBJECT), F.lit(NOT_JSON))
+        F.when(payload.isNull(), F.lit(NULL_PAYLOAD))
+        .when(parsed.isNull() | ~types["_object"], F.lit(NOT_JSON))
         .when(missing, F.lit(MISSING_FIELD))
         .when(wrong, F.lit(WRONG_TYPE))
     )
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    The optimizer may copy a column's expression into every place that uses
+    it (a filter pushed below a projection, say); going through a one-element
+    array keeps the JSON parse and the type lookups to one evaluation each.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def decoded_payload(payload: Column) -> Column:
+    """A struct with ``reason`` (null when valid) and the five decoded fields."""
+
+    def with_parsed(parsed: Column) -> Column:
+        types = F.struct(
+            json_is_object(parsed).alias("_object"),
+            *[json_field_type(parsed, rule.name).alias(rule.name) for rule in FEED_FIELDS],
+        )
+
+        def with_types(found: Column) -> Column:
+            fields = [
+                F.when(
+                    found[rule.name] == F.lit(rule.json_type),
+                    F.variant_get(parsed, f"$.{rule.name}", rule.spark_type),
+                ).alias(rule.name)
+                for rule in FEED_FIELDS
+            ]
+            return F.struct(_reason(payload, parsed, found).alias(REASON), *fields)
+
+        return _bind(types, with_types)
+
+    return _bind(F.try_parse_json(payload), with_parsed)
+
+
 def decode_feed(feed: DataFrame) -> DataFrame:
     """Add ``reason`` (null when valid), the five decoded fields and ``event_time``.
 
-    Each payload is parsed once and each field's JSON type read once (the
-    optimizer keeps these in their own projection because later columns use
-    them several times). Works on a static or a streaming frame; it is a
-    projection only.
+    The decoded struct is emitted through ``inline`` (a generator): later
+    filters on ``reason`` cannot be pushed below a generator, so each payload
+    is parsed exactly once however the result is used. Works on a static or
+    a streaming frame.
     """
-    parsed = F.col(_PARSED)
-    with_types = feed.withColumn(_PARSED, F.try_parse_json(F.col("payload"))).select(
-        "*",
-        json_is_object(parsed).alias(_IS_OBJECT),
-        *[json_field_type(parsed, rule.name).alias(_type_column(rule)) for rule in FEED_FIELDS],
-    )
-    fields = [
-        F.when(
-            F.col(_type_column(rule)) == F.lit(rule.json_type),
-            F.variant_get(parsed, f"$.{rule.name}", rule.spark_type),
-        ).alias(rule.name)
-        for rule in FEED_FIELDS
-    ]
-    decoded = with_types.select(*feed.columns, _reason().alias(REASON), *fields)
+    decoded = feed.select(*feed.columns, F.inline(F.array(decoded_payload(F.col("payload")))))
     return decoded.withColumn(EVENT_TIME, epoch_seconds_to_time(S.DETECTED_AT))
 
 
