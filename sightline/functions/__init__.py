@@ -4,7 +4,6 @@ from sightline.functions.columns import (
     ascending,
     descending,
     epoch_seconds_to_time,
-    is_listed,
     salt,
     seconds_between,
     utc_date,
@@ -16,7 +15,6 @@ __all__ = [
     "ascending",
     "descending",
     "epoch_seconds_to_time",
-    "is_listed",
     "json_field_type",
     "json_is_object",
     "salt",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,8 +50,3 @@ def salt(key: str | Column, splits: int) -> Column:
     same sub-key as the first attempt did.
     """
     return F.pmod(F.xxhash64(_col(key)), F.lit(splits)).cast("int")
-
-
-def is_listed(c: str | Column, values: Iterable) -> Column:
-    """``c`` is one of a short, bounded list of values."""
-    return _col(c).isin(list(values))

@@ -43,17 +43,3 @@ def json_field_type(variant: Column, name: str) -> Column:
     SQL null when the field is absent.
     """
     return F.schema_of_variant(json_field(variant, name))
-
-
-def json_field_is_null(variant: Column, name: str) -> Column:
-    """The field is absent or holds JSON null."""
-    field_type = json_field_type(variant, name)
-    return field_type.isNull() | (field_type == F.lit("VOID"))
-
-
-def json_field_value(variant: Column, rule: FieldRule) -> Column:
-    """The field cast to its Spark type; null when absent, JSON null or mistyped."""
-    return F.when(
-        json_field_type(variant, rule.name) == F.lit(rule.json_type),
-        F.variant_get(variant, f"$.{rule.name}", rule.spark_type),
-    )

@@ -36,14 +36,18 @@ def salted_count(
 
     Rows whose ``hot_key`` is listed in ``hot`` get a sub-key from a hash of
     ``spread_by`` in ``[0, splits)``; the first aggregate counts per key and
-    sub-key, the second sums the sub-counts. ``hot`` must be small (it is
-    broadcast): a set of keys chosen by share, at most ``1 / min_share`` rows.
+    sub-key, the second sums the sub-counts. ``hot`` is normally a set of keys
+    chosen by share (at most ``1 / min_share`` rows); it is broadcast after
+    its size has been measured.
     """
+    from sightline.operators.joins import fits_broadcast
+
     if splits < 1:
         raise ValueError(f"splits must be at least 1, got {splits}")
     marks = hot.select(F.col(hot_key).alias(hot_key)).where(F.col(hot_key).isNotNull()).distinct()
     marks = marks.withColumn(_HOT, F.lit(True))
-    salted = df.join(F.broadcast(marks), on=hot_key, how="left").withColumn(
+    side = F.broadcast(marks) if fits_broadcast(marks) else marks
+    salted = df.join(side, on=hot_key, how="left").withColumn(
         _SALT, F.when(F.col(_HOT), salt(spread_by, splits)).otherwise(F.lit(0))
     )
     partial = salted.groupBy(*keys, _SALT).agg(F.count(F.lit(1)).alias(name))

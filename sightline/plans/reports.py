@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions.columns import seconds_between, utc_date
-from sightline.operators.joins import distinct_keys, drop_listed, fits_broadcast, keep_listed
+from sightline.operators.joins import distinct_keys, drop_listed, fits_broadcast
 from sightline.plans.top_items import earliest_detections, in_known_locations
 from sightline.sources.feed import decode_feed, one_per_message, valid_messages
 
@@ -160,8 +160,3 @@ def publish_delay_profile(feed: DataFrame, late_after: int = LATE_AFTER_SECONDS)
             F.max("_delay").alias("max_delay_seconds"),
         )
     )
-
-
-def known_only(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Rows of a location the dimension lists."""
-    return keep_listed(rows, distinct_keys(locations, S.LOCATION), S.LOCATION)

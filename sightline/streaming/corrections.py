@@ -97,13 +97,10 @@ def _changelog_function(delay_ms: int):
             won = best[best["src"] == 1]
             if len(won):
                 lost = counted[counted["id"].isin(won["id"])]
-                changes = pd.concat(
-                    [
-                        pd.DataFrame({S.DETECTION: lost["id"], S.LOCATION: lost["loc"], S.ITEM: lost["item"], DELTA: -1}),
-                        pd.DataFrame({S.DETECTION: won["id"], S.LOCATION: won["loc"], S.ITEM: won["item"], DELTA: 1}),
-                    ],
-                    ignore_index=True,
-                )
+                retract = lost[["id", "loc", "item"]].assign(delta=-1)
+                count = won[["id", "loc", "item"]].assign(delta=1)
+                changes = pd.concat([retract, count], ignore_index=True)
+                changes.columns = out_columns
             counted = best[fields]
         watermark = state.getCurrentWatermarkMs()
         counted = counted[counted["t"].astype("int64") * 1000 + delay_ms > watermark]
@@ -122,7 +119,7 @@ def _changelog_function(delay_ms: int):
         elif state.exists:
             state.remove()
         if len(changes):
-            yield changes.astype({S.DETECTION: "int64", S.LOCATION: "Int64", DELTA: "int64"})
+            yield changes.astype({out_columns[0]: "int64", out_columns[1]: "Int64", out_columns[3]: "int64"})
 
     return corrections
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.operators.counts import count_by, hot_keys, salted_count
@@ -17,7 +16,7 @@ from sightline.plans.top_items import (
     project_result,
     top_items,
 )
-from tests.helpers import detections, locations, sightings, sorted_rows
+from tests.helpers import locations, sightings, sorted_rows
 
 
 def scored(spark, rows):
