@@ -78,22 +78,28 @@ def _changelog_function(delay_ms: int):
             }
         )
 
+    def best_per_id(candidates: pd.DataFrame) -> pd.DataFrame:
+        # Best copy per id; on an exact tie the stored copy (src 0) stays.
+        ranked = candidates.sort_values(order, na_position="last", kind="mergesort")
+        return ranked.drop_duplicates("id", keep="first")
+
     def corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             ids, times, locations, items, cameras = state.get
             counted = frame({"id": ids, "t": times, "loc": locations, "item": items, "cam": cameras})
         else:
             counted = frame({name: [] for name in fields})
-        arrivals = [
-            frame(dict(zip(fields, (pdf[c].tolist() for c in in_columns))))
-            for pdf in batches
-            if len(pdf)
-        ]
+
+        # Fold each Arrow chunk into the best new copy per id, so memory holds
+        # one row per id of the bucket however many copies an id has.
+        arrived = None
+        for pdf in batches:
+            if len(pdf):
+                chunk = frame(dict(zip(fields, (pdf[c].tolist() for c in in_columns)))).assign(src=1)
+                arrived = best_per_id(chunk if arrived is None else pd.concat([arrived, chunk], ignore_index=True))
         changes = pd.DataFrame(columns=out_columns)
-        if arrivals:
-            candidates = pd.concat([counted.assign(src=0), *[a.assign(src=1) for a in arrivals]], ignore_index=True)
-            ranked = candidates.sort_values(order, na_position="last", kind="mergesort")
-            best = ranked.drop_duplicates("id", keep="first")
+        if arrived is not None:
+            best = best_per_id(pd.concat([counted.assign(src=0), arrived], ignore_index=True))
             won = best[best["src"] == 1]
             if len(won):
                 lost = counted[counted["id"].isin(won["id"])]
