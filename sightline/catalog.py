@@ -19,7 +19,7 @@ from sightline.operators.counts import count_by
 from sightline.operators.joins import enrich, one_row_per_key
 from sightline.operators.ranking import flatten_ranked as flatten_lists
 from sightline.operators.ranking import ordered_preview, top_n_lists
-from sightline.plans import backfill, dimension, reports, top_items as ranking
+from sightline.plans import backfill, dimension, reports, trends, top_items as ranking
 from sightline.plans.job import run_top_items_job
 from sightline.sources.feed import decode_feed, valid_messages
 from sightline.sources.parquet import write_parquet, write_sorted_within_files
@@ -101,6 +101,10 @@ def daily_top_items(spark: SparkSession, tables: str) -> DataFrame:
     return ranking.daily_top_items(_detections(spark, tables), _locations(spark, tables), TOP_X)
 
 
+def daily_item_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.daily_item_trend(_detections(spark, tables), _locations(spark, tables))
+
+
 def top_items_after_refresh(spark: SparkSession, tables: str) -> DataFrame:
     refreshed = dimension.refresh_locations(_locations(spark, tables), _changes(spark, tables))
     return ranking.top_items(_detections(spark, tables), refreshed, TOP_X)

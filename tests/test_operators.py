@@ -201,3 +201,19 @@ def test_ordered_preview(spark):
     df = spark.createDataFrame([(2, 1), (1, 2), (1, 1), (None, 1)], "a bigint, b int")
     assert [tuple(r) for r in ordered_preview(df, ["a", "b"], 3).collect()] == [(1, 1), (1, 2), (2, 1)]
     assert ordered_preview(df, ["a", "b"]).collect()[-1]["a"] is None
+
+
+def test_daily_item_trend_uses_the_calendar_day_before(spark):
+    from sightline.plans.trends import daily_item_trend
+
+    day = 86400
+    rows = [(1, 0, 1, "car"), (2, 10, 1, "car"), (3, day, 1, "car"), (4, 3 * day, 1, "car"), (4, 3 * day + 5, 1, "car"),
+            (5, 3 * day, 1, None), (6, 4 * day, 1, None), (7, 4 * day, 9, "car")]
+    got = [(str(r[0]), r[2], r[3], r[4], r[5]) for r in daily_item_trend(sightings(spark, rows), locations(spark, [1])).orderBy("detection_date", "item_name").collect()]
+    assert got == [
+        ("1970-01-01", "car", 2, 0, 2),
+        ("1970-01-02", "car", 1, 2, -1),
+        ("1970-01-04", None, 1, 0, 1),
+        ("1970-01-04", "car", 1, 0, 1),
+        ("1970-01-05", None, 1, 1, 0),
+    ]
