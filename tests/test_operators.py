@@ -99,7 +99,7 @@ def test_known_location_counts_drop_unknown(spark):
     assert sorted_rows(keep_listed(counts, known, S.LOCATION)) == [(1, "car", 2)]
 
 
-def test_pipeline_top_three(spark):
+def test_ranking_top_three(spark):
     rows = [(1, 1000, 1, "car"), (1, 1000, 1, "car"), (2, 1001, 1, "car"), (3, 1002, 1, "bicycle"), (4, 1003, 1, "dog"),
             (5, 2000, 2, "cat"), (6, 3000, 2, "car"), (7, 3002, 2, "car"), (8, 3005, 2, "cat"), (6, 5000, 999, "ghost_item")]
     ranked = top_items(sightings(spark, rows), locations(spark, [1, 2]), 3)
