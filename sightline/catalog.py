@@ -36,6 +36,7 @@ from sightline.streaming import job as stream_job
 from sightline.streaming.corrections import CHANGELOG_SCHEMA, corrected_counts
 from sightline.streaming.dedup import dedup_within_window
 from sightline.streaming.enrich import enrich_stream
+from sightline.streaming.monitor import late_rows
 from sightline.streaming.sinks import read_batches
 from sightline.streaming.source import read_feed_stream
 
@@ -284,9 +285,8 @@ def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_dropped_rows(spark: SparkSession, tables: str) -> DataFrame:
-    _, query = _sink_to_end(_deduped_stream(spark, tables), work_dir(spark, "stream_dropped_rows"), "stream_dropped_rows")
-    rows = stream_job.dropped_as_late(query)
-    return spark.createDataFrame(rows, "batch_id bigint, input_rows bigint, rows_dropped_by_watermark bigint")
+    layout = _ingested(spark, tables, "stream_dropped_rows")
+    return late_rows(spark, layout.lateness)
 
 
 def stream_enrich(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sightline import schemas as S
 from sightline.sources.feed import EVENT_TIME
-from sightline.streaming.dedup import DEFAULT_DELAY
+from sightline.streaming.dedup import DEFAULT_DELAY, interval_seconds
 
 DELTA = "delta"
 DEFAULT_BUCKETS = 256
@@ -54,12 +54,6 @@ _STATE_SCHEMA = T.StructType(
 )
 
 
-def _interval_ms(delay: str) -> int:
-    amount, unit = delay.split()
-    factors = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * factors[unit.rstrip("s")])
-
-
 def _changelog_function(delay_ms: int):
     """The per-bucket state function, self-contained so workers need only pandas."""
     fields = ["id", "t", "loc", "item", "cam"]
@@ -140,7 +134,7 @@ def earliest_changelog(
     """
     if buckets < 1:
         raise ValueError(f"buckets must be at least 1, got {buckets}")
-    function = _changelog_function(_interval_ms(delay))
+    function = _changelog_function(interval_seconds(delay) * 1000)
     return (
         messages.select(S.DETECTION, S.LOCATION, S.ITEM, S.CAMERA, S.DETECTED_AT, EVENT_TIME)
         .withColumn(_BUCKET, F.pmod(F.xxhash64(S.DETECTION), F.lit(buckets)))

@@ -9,6 +9,14 @@ from sightline.sources.feed import EVENT_TIME
 
 DEFAULT_DELAY = "10 minutes"
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def interval_seconds(delay: str) -> int:
+    """Seconds in an interval written like ``"10 minutes"``."""
+    amount, unit = delay.split()
+    return int(float(amount) * _UNIT_SECONDS[unit.rstrip("s")])
+
 
 def dedup_within_window(
     messages: DataFrame,
