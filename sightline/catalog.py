@@ -10,6 +10,7 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ from sightline.streaming.monitor import late_rows
 from sightline.streaming.sinks import read_batches
 from sightline.streaming.source import read_feed_stream
 
+_log = logging.getLogger(__name__)
+
 TOP_X = 5
 FEED_TABLE = "detection_feed"
 REPLAY_START = dt.date(2026, 4, 2)
@@ -281,6 +284,8 @@ def _deduped_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     result, query = _sink_to_end(_deduped_stream(spark, tables), work_dir(spark, "stream_dedup"), "stream_dedup")
+    for batch, rows, dropped in stream_job.dropped_as_late(query):
+        _log.info("stream_dedup batch %d: %d input rows, %d dropped as late", batch, rows, dropped)
     return result.select(S.DETECTION, S.LOCATION, S.CAMERA, S.ITEM, S.DETECTED_AT)
 
 
