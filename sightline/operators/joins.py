@@ -8,10 +8,14 @@ when a key is skewed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_log = logging.getLogger(__name__)
+
 # Largest dimension (estimated bytes) that is broadcast to every executor.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -46,6 +50,8 @@ def _side(dim: DataFrame, strategy: str, max_bytes: int) -> DataFrame:
     if strategy in ("auto", "broadcast"):
         if fits_broadcast(dim, max_bytes):
             return F.broadcast(dim)
+        if strategy == "broadcast":
+            _log.warning("dimension over %d bytes: sort-merge join instead of broadcast", max_bytes)
         return dim.hint("merge")
     return dim.hint(strategy)
 
