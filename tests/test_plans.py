@@ -32,3 +32,17 @@ def test_salted_plan_has_two_aggregations(spark):
 def test_ranking_report_is_a_distributed_top_k(spark):
     plan = plan_text(catalog.ranking_report(spark, tables("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_dimension_over_the_bound_is_not_broadcast(spark):
+    from sightline import schemas as S
+    from sightline.operators.joins import distinct_keys, keep_listed
+    from sightline.sources.tables import read_detections, read_locations, table_path
+
+    folder = tables("sf0.001")
+    facts = read_detections(spark, table_path(folder, "detections"))
+    keys = distinct_keys(read_locations(spark, table_path(folder, "locations")), S.LOCATION)
+    small = plan_text(keep_listed(facts, keys, S.LOCATION))
+    large = plan_text(keep_listed(facts, keys, S.LOCATION, max_bytes=1))
+    assert "BroadcastHashJoin" in small
+    assert "SortMergeJoin" in large and "BroadcastExchange" not in large.split("== Initial Plan ==")[-1]
