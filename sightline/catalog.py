@@ -32,7 +32,7 @@ from sightline.sources.tables import (
     table_path,
 )
 from sightline.storage import read_published, work_dir
-from sightline.streaming import archive as stream_archive_mod
+from sightline.streaming import archive
 from sightline.streaming import job as stream_job
 from sightline.streaming.corrections import CHANGELOG_SCHEMA, corrected_counts
 from sightline.streaming.dedup import dedup_within_window
@@ -43,10 +43,13 @@ from sightline.streaming.source import read_feed_stream
 
 _log = logging.getLogger(__name__)
 
+# Items kept per location (or overall, or per day) by the rankings.
 TOP_X = 5
 FEED_TABLE = "detection_feed"
+# Event dates (inclusive) re-ranked from the raw archive by archive_replay.
 REPLAY_START = dt.date(2026, 4, 2)
 REPLAY_END = dt.date(2026, 4, 4)
+# Streams here run until the log is drained, then stop.
 ONCE = {"availableNow": True}
 
 
@@ -266,13 +269,13 @@ def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_archive(spark: SparkSession, tables: str) -> DataFrame:
     layout = _ingested(spark, tables, "stream_archive")
-    archived = stream_archive_mod.read_archive(spark, layout.raw_archive)
-    return archived.select(*stream_archive_mod.RAW_COLUMNS)
+    archived = archive.read_archive(spark, layout.raw_archive)
+    return archived.select(*archive.RAW_COLUMNS)
 
 
 def archive_replay(spark: SparkSession, tables: str) -> DataFrame:
     layout = _ingested(spark, tables, "archive_replay")
-    return stream_archive_mod.replay_top_items(
+    return archive.replay_top_items(
         spark, layout.raw_archive, _locations(spark, tables), REPLAY_START, REPLAY_END, TOP_X
     )
 
