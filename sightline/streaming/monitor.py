@@ -12,8 +12,6 @@ a small table, so the count survives restarts of the query.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,12 +19,13 @@ from pyspark.sql import types as T
 from sightline.sources.feed import EVENT_TIME
 from sightline.streaming.sinks import BATCH_ID, read_batches, write_batch
 
+# Times are kept as epoch microseconds, so no time zone is involved.
 MONITOR_SCHEMA = T.StructType(
     [
         T.StructField("input_rows", T.LongType()),
         T.StructField("late_rows", T.LongType()),
-        T.StructField("watermark", T.TimestampType()),
-        T.StructField("max_event_time", T.TimestampType()),
+        T.StructField("watermark_us", T.LongType()),
+        T.StructField("max_event_us", T.LongType()),
     ]
 )
 
@@ -36,8 +35,8 @@ class LatenessMonitor:
 
     def __init__(self, root: str, delay_seconds: int):
         self.root = root
-        self.delay = dt.timedelta(seconds=delay_seconds)
-        self._max_event_time: dt.datetime | None = None
+        self.delay_us = int(delay_seconds) * 1_000_000
+        self._max_event_us: int | None = None
         self._resumed = False
 
     def _resume(self, spark: SparkSession, batch_id: int) -> None:
@@ -45,22 +44,23 @@ class LatenessMonitor:
             return
         self._resumed = True
         earlier = read_batches(spark, self.root, MONITOR_SCHEMA, with_batch_id=True)
-        row = earlier.where(F.col(BATCH_ID) < batch_id).agg(F.max("max_event_time").alias("m")).first()
-        self._max_event_time = row["m"] if row else None
+        row = earlier.where(F.col(BATCH_ID) < batch_id).agg(F.max("max_event_us").alias("m")).first()
+        self._max_event_us = row["m"] if row else None
 
     def record(self, messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
         self._resume(spark, batch_id)
-        watermark = None if self._max_event_time is None else self._max_event_time - self.delay
-        late = F.lit(False) if watermark is None else F.col(EVENT_TIME) < F.lit(watermark)
+        watermark = None if self._max_event_us is None else self._max_event_us - self.delay_us
+        event_us = F.unix_micros(F.col(EVENT_TIME))
+        late = F.lit(False) if watermark is None else event_us < F.lit(watermark)
         stats = messages.agg(
             F.count(F.lit(1)).alias("input_rows"),
             F.count(F.when(late, 1)).alias("late_rows"),
-            F.max(EVENT_TIME).alias("max_event_time"),
+            F.max(event_us).alias("max_event_us"),
         ).first()
-        newest = stats["max_event_time"]
-        if newest is not None and (self._max_event_time is None or newest > self._max_event_time):
-            self._max_event_time = newest
+        newest = stats["max_event_us"]
+        if newest is not None and (self._max_event_us is None or newest > self._max_event_us):
+            self._max_event_us = int(newest)
         row = (int(stats["input_rows"]), int(stats["late_rows"]), watermark, newest)
         write_batch(spark.createDataFrame([row], MONITOR_SCHEMA), self.root, batch_id)
 
@@ -68,4 +68,4 @@ class LatenessMonitor:
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch: ``batch_id``, input rows, rows behind the watermark, the watermark."""
     rows = read_batches(spark, root, MONITOR_SCHEMA, with_batch_id=True)
-    return rows.select(BATCH_ID, "input_rows", "late_rows", "watermark")
+    return rows.select(BATCH_ID, "input_rows", "late_rows", F.timestamp_micros("watermark_us").alias("watermark"))
