@@ -199,3 +199,27 @@ def test_feed_decoding_reasons(spark):
     valid = {r[S.DETECTION]: (r[S.LOCATION], r[S.CAMERA], r[S.ITEM], r[S.DETECTED_AT]) for r in valid_messages(decoded).collect()}
     assert valid == {1: (2, 3, "car", 100), 2: (None, None, "café", 100), 3: (None, None, "a", 100)}
     assert quarantined(decoded).count() + valid_messages(decoded).count() == len(payloads)
+
+
+def test_log_profiles_count_a_message_once(spark):
+    import datetime as dt
+
+    # Made-up log messages for the test: id 1 sent twice (one delivered twice), id 2 once and late.
+    t0 = 1_775_001_600
+
+    def at(seconds):
+        return dt.datetime.fromtimestamp(t0 + seconds, dt.timezone.utc)
+
+    body = '{{"detection_oid": {}, "item_name": "a", "timestamp_detected": {}}}'
+    rows = [
+        (0, 1, at(5), None, body.format(1, t0)),
+        (0, 1, at(5), None, body.format(1, t0)),
+        (1, 7, at(65), None, body.format(1, t0)),
+        (0, 2, at(900), None, body.format(2, t0 + 100)),
+        (0, 3, at(1), None, "oops"),
+    ]
+    feed = spark.createDataFrame(rows, S.FEED_SCHEMA)
+    retries = [tuple(r) for r in reports.retry_window_profile(feed).collect()]
+    assert [(r[0], r[1], r[4]) for r in retries] == [(1, 2, 60.0)]
+    delays = [tuple(r) for r in reports.publish_delay_profile(feed).collect()]
+    assert [(str(d), n, late, worst) for d, n, late, worst in delays] == [("2026-04-01", 3, 1, 800.0)]

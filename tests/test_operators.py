@@ -217,3 +217,19 @@ def test_daily_item_trend_uses_the_calendar_day_before(spark):
         ("1970-01-04", "car", 1, 0, 1),
         ("1970-01-05", None, 1, 1, 0),
     ]
+
+
+def test_sampled_hot_locations_stay_close_to_exact(spark):
+    from sightline import catalog
+    from sightline.operators.counts import key_shares
+    from sightline.sources.tables import read_detections, table_path
+    from tests.conftest import tables
+
+    folder = tables("sf0.1")
+    shares = key_shares(read_detections(spark, table_path(folder, "detections")), S.LOCATION)
+    exact_all = {r[0]: r[1] for r in shares.collect()}
+    sampled = {r[0]: r[1] for r in catalog.hot_locations(spark, folder).collect()}
+    for location, share in sampled.items():
+        assert abs(share - exact_all[location]) <= 0.01
+        assert exact_all[location] >= 0.03
+    assert {loc for loc, share in exact_all.items() if share >= 0.07} <= set(sampled)
