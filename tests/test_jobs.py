@@ -223,3 +223,16 @@ def test_log_profiles_count_a_message_once(spark):
     assert [(r[0], r[1], r[4]) for r in retries] == [(1, 2, 60.0)]
     delays = [tuple(r) for r in reports.publish_delay_profile(feed).collect()]
     assert [(str(d), n, late, worst) for d, n, late, worst in delays] == [("2026-04-01", 3, 1, 800.0)]
+
+
+def test_sorted_partition_write_orders_each_file_on_real_tables(spark):
+    from sightline import catalog
+    from tests.conftest import tables
+
+    result = catalog.sorted_partition_write(spark, tables("sf0.01"))
+    files = result.inputFiles()
+    assert files
+    for name in files:
+        rows = pq.read_table(name.replace("file://", "")).to_pylist()
+        keys = [(r[S.LOCATION], r[S.RANK]) for r in rows]
+        assert keys == sorted(keys)
