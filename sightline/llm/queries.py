@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.packing import pack_documents
 from sightline.llm.tokens import tokenizer_file
 
@@ -15,3 +16,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document in training sequences of 2048 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), size=5, percent=85)
