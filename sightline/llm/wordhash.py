@@ -19,6 +19,8 @@ BLOCK_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Bytes that part runs of letters and digits: every ASCII character that is neither.
+WORD_BREAKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
@@ -69,12 +71,12 @@ def blocks(column: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and for each text the number of words before it (n+1 values)."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
+    space = breaks[data]
     edge = np.zeros(len(data) + 1, bool)  # a text ends or begins before this byte
     edge[offsets] = True
     starts = ~space
@@ -85,9 +87,9 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return first, last, np.searchsorted(first, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """One hash per word, and for each text the number of words before it (n+1 values)."""
-    first, last, before = word_bounds(data, offsets)
+    first, last, before = word_bounds(data, offsets, breaks)
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[: len(data)], out=sums[1:])
