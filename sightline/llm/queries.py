@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.llm.decontaminate import contaminated_documents
 from sightline.llm.line_templates import drop_recurring_lines
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.packing import pack_documents
 from sightline.llm.tokens import tokenizer_file
+from sightline.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _fold(column: str, folds: int) -> Column:
+    """A fold from 0 to folds - 1 for each id, the same wherever it occurs."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document in training sequences of 2048 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
@@ -33,3 +40,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return drop_recurring_lines(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of a quarter of them are held out of the fit."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _fold("doc_id", 4) == 2
+    model = fit_toxicity(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+    )

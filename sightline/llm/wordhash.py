@@ -87,13 +87,18 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPA
     return first, last, np.searchsorted(first, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word, and for each text the number of words before it (n+1 values)."""
-    first, last, before = word_bounds(data, offsets, breaks)
+def word_prefix_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for the bytes from each ``first`` up to its ``end``."""
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[last] - sums[first]) * down[first]), before
+    return mix((sums[end] - sums[first]) * down[first])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word, and for each text the number of words before it (n+1 values)."""
+    first, last, before = word_bounds(data, offsets, breaks)
+    return word_prefix_hashes(data, first, last), before
 
 
 def shingle_hashes(words: np.ndarray, before: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
