@@ -228,7 +228,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     buckets = stored(shared_buckets(texts), "buckets")
     wanted = buckets.groupBy("text").agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
     words = docs.select(F.col("doc_id").cast("long").alias("text"), F.col("text").cast("string").alias("words"))
-    members = words.join(wanted, "text").select("text", "words", F.explode("buckets").alias("b")).select("text", "words", "b.*")
+    # both sides grow with the corpus, so neither is broadcast
+    members = words.join(wanted.hint("merge"), "text").select("text", "words", F.explode("buckets").alias("b")).select("text", "words", "b.*")
     links = stored(confirmed_links(members, size, percent), "links")
     components = connected_components(links)
     groups = texts.join(components, texts["text"] == components["node"], "left").select(

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.decontaminate import contaminated_documents
+from sightline.llm.exact_search import exact_top_k, usable_vector
 from sightline.llm.line_templates import drop_recurring_lines
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.packing import pack_documents
+from sightline.llm.token_counts import count_tokens
 from sightline.llm.tokens import tokenizer_file
 from sightline.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from sightline.llm.warc import archived_pages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +56,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest integer inner products for every hundredth embedding."""
+    rows = _table(spark, tables_dir, "embeddings").where(usable_vector(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = rows.select("vec_id", whole.alias("vector"))
+    return exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unigram token counts of every document."""
+    return count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page archived as WARC and read back."""
+    return archived_pages(_table(spark, tables_dir, "pages"))
