@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.decontaminate import contaminated_documents
 from sightline.llm.exact_search import exact_top_k, usable_vector
+from sightline.llm.language_model import score_texts, train_language_model
 from sightline.llm.line_templates import drop_recurring_lines
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.packing import pack_documents
@@ -74,3 +75,13 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page archived as WARC and read back."""
     return archived_pages(_table(spark, tables_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every document by a model that learns from four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _fold("doc_id", 5) == 1
+    scored = score_texts(docs, train_language_model(docs.where(~held_out)))
+    return scored.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
