@@ -11,6 +11,7 @@ from sightline.llm.language_model import score_texts, train_language_model
 from sightline.llm.line_templates import drop_recurring_lines
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.packing import pack_documents
+from sightline.llm.personal_data import find_personal_data
 from sightline.llm.token_counts import count_tokens
 from sightline.llm.tokens import tokenizer_file
 from sightline.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -85,3 +86,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return find_personal_data(_table(spark, tables_dir, "documents"))
