@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# The first and last second of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+# The seconds around 1970 that 64-bit nanoseconds can hold.
+NANOSECOND_RANGE = 9_223_372_036
 
 
 def _col(c: str | Column) -> Column:
@@ -23,17 +27,23 @@ def descending(*cols: str | Column) -> list[Column]:
 
 
 def epoch_seconds_to_time(seconds: str | Column) -> Column:
-    """An instant (``TimestampType``) from integer epoch seconds."""
-    return F.timestamp_seconds(_col(seconds))
+    """An instant (``TimestampType``) from integer epoch seconds.
+
+    Null outside the years 1678 to 2261, as for milliseconds sent as seconds.
+    """
+    s = _col(seconds)
+    return F.when(s.between(-NANOSECOND_RANGE, NANOSECOND_RANGE), F.timestamp_seconds(s))
 
 
 def utc_date(seconds: str | Column) -> Column:
     """The UTC calendar date of integer epoch seconds.
 
     Pure integer arithmetic, so the result does not depend on the session
-    time zone (``to_date`` of a timestamp would).
+    time zone (``to_date`` of a timestamp would). Null outside the years 1 to
+    9999.
     """
     s = _col(seconds)
+    s = F.when(s.between(FIRST_SECOND, LAST_SECOND), s)
     days = ((s - F.pmod(s, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from sightline.plans.top_items import project_result, top_items
-from sightline.sources.parquet import write_parquet
+from sightline.sources.parquet import replace_parquet
 from sightline.sources.tables import read_detections, read_locations
 
 
@@ -25,14 +25,14 @@ def run_top_items_job(spark: SparkSession, input_a: str, input_b: str, output: s
     """Rank the top ``top_x`` items per known location and replace ``output`` with them.
 
     Both inputs are checked for their required columns before any work
-    starts. The result goes through the typed projection, which fails the
-    write if a value is null; the committer then leaves no result files.
+    starts. The result goes through the typed projection, which fails the job
+    if a value is null; ``output`` then keeps what it held before.
     """
     if top_x < 1:
         raise ValueError(f"top_x must be at least 1, got {top_x}")
     detections = read_detections(spark, input_a)
     locations = read_locations(spark, input_b)
-    write_parquet(project_result(top_items(detections, locations, top_x)), output)
+    replace_parquet(project_result(top_items(detections, locations, top_x)), output)
 
 
 def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:

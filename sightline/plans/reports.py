@@ -24,11 +24,11 @@ def duplicate_detections(detections: DataFrame) -> DataFrame:
 
     ``versions`` counts distinct (location, item, time) combinations, null
     equal to null; ``conflicting`` is whether the copies disagree on location
-    or item. Copies are first collapsed per (id, version) with a partial
-    aggregate, so a heavily repeated id costs one row per version and task.
+    or item. Rows are dealt by id once, which serves both groupings.
     """
     versions = (
         detections.where(F.col(S.DETECTION).isNotNull())
+        .repartition(S.DETECTION)
         .groupBy(S.DETECTION, S.LOCATION, S.ITEM, S.DETECTED_AT)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
@@ -128,9 +128,11 @@ def retry_window_profile(feed: DataFrame) -> DataFrame:
     """For ids sent in two or more log messages: how far apart the sends were.
 
     Sizes the streaming dedup window: ids whose spread exceeds it can be
-    counted twice by the stream. A message delivered twice counts once.
+    counted twice by the stream. A message delivered twice counts once; its
+    copies carry the same id, so rows are dealt by id only once.
     """
-    messages = one_per_message(valid_messages(decode_feed(feed)))
+    dealt = valid_messages(decode_feed(feed)).repartition(S.DETECTION)
+    messages = dealt.dropDuplicates([S.DETECTION, "feed_partition", "feed_offset"])
     return (
         messages.groupBy(S.DETECTION)
         .agg(

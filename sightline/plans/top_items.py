@@ -180,16 +180,12 @@ def project_result(ranked: DataFrame) -> DataFrame:
     """The fixed three-column result; a null in any column fails the query.
 
     Spark reads Parquet columns back as nullable, so the guard checks values,
-    not schema flags.
+    not schema flags. It is a filter, so it also runs where no column is read.
     """
-
-    def guarded(name: str, dtype: str) -> Column:
-        value = F.col(name).cast(dtype)
-        message = F.lit(f"result column {name} is null")
-        return F.when(value.isNull(), F.raise_error(message).cast(dtype)).otherwise(value).alias(name)
-
-    return ranked.select(
-        guarded(S.LOCATION, "bigint"),
-        guarded(S.RANK, "int"),
-        guarded(S.ITEM, "string"),
-    )
+    types = {S.LOCATION: "bigint", S.RANK: "int", S.ITEM: "string"}
+    result = ranked.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in types.items()])
+    complete = F.lit(True)
+    for name in types:
+        refused = F.raise_error(F.lit(f"result column {name} is null")).cast("boolean")
+        complete = F.when(F.col(name).isNull(), refused).otherwise(complete)
+    return result.where(complete)

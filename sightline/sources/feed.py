@@ -65,6 +65,21 @@ def _bind(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+# Follows the payload when it is parsed; text after a JSON value is otherwise ignored.
+_END = "end of message"
+
+
+def parse_whole(payload: Column) -> Column:
+    """The payload as a variant; null unless all of it is one JSON value."""
+
+    def only_value(pair: Column) -> Column:
+        ended = F.try_variant_get(pair, "$[1]", "string") == F.lit(_END)
+        alone = F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(ended & alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return _bind(F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]'))), only_value)
+
+
 def decoded_payload(payload: Column) -> Column:
     """A struct with ``reason`` (null when valid) and the five decoded fields."""
 
@@ -86,7 +101,7 @@ def decoded_payload(payload: Column) -> Column:
 
         return _bind(types, with_types)
 
-    return _bind(F.try_parse_json(payload), with_parsed)
+    return _bind(parse_whole(payload), with_parsed)
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:

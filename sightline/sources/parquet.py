@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from sightline.functions.columns import ascending
+from sightline.storage import remove_folder
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -14,6 +17,20 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_parquet(df: DataFrame, path: str) -> None:
+    """Replace the folder at ``path`` once all of ``df`` has been computed.
+
+    The rows are first written to a folder beside it. If that fails, what
+    ``path`` held before is still there.
+    """
+    staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(staged)
+        write_parquet(df.sparkSession.read.schema(df.schema).parquet(staged), path)
+    finally:
+        remove_folder(df.sparkSession, staged)
+
+
 def write_sorted_within_files(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace ``path`` with ``df``, each file sorted by ``by``.
 

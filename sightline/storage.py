@@ -44,6 +44,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has made."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Existing paths matching a Hadoop glob pattern (no match gives an empty list)."""
     fs, jpath = _hadoop_fs(spark, pattern)

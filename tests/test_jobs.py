@@ -7,8 +7,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sightline import schemas as S
+from sightline.functions.columns import utc_date
 from sightline.plans import dimension, reports
 from sightline.plans.job import main, parse_args, run_top_items_job
 from sightline.sources.feed import decode_feed, quarantined, valid_messages
@@ -25,19 +27,48 @@ def write_inputs(spark, folder, rows, location_ids):
     return a, b
 
 
-def test_job_writes_ranking_and_reruns_the_same(spark, scratch):
-    rows = [(1, 10, 1, "car"), (1, 10, 1, "car"), (2, 11, 1, "car"), (3, 12, 1, "bike"), (4, 13, 2, "dog"),
-            (5, 14, 2, "dog"), (6, 15, 2, "cat"), (7, 16, 999, "ghost")]
-    a, b = write_inputs(spark, scratch, rows, [1, 2])
-    out = f"{scratch}/out"
-    run_top_items_job(spark, a, b, out, 1)
-    first = sorted_rows(spark.read.parquet(out))
-    assert first == [(1, 1, "car"), (2, 1, "dog")]
-    assert spark.read.parquet(out).columns == [S.LOCATION, S.RANK, S.ITEM]
-    run_top_items_job(spark, a, b, out, 1)
-    assert sorted_rows(spark.read.parquet(out)) == first
-    run_top_items_job(spark, a, b, out, 3)
-    assert [r[S.RANK] for r in spark.read.parquet(out).where(f"{S.LOCATION} = 1").orderBy(S.RANK).collect()] == [1, 2]
+def test_job_replaces_its_output_only_when_it_succeeds(spark, scratch):
+    """Rows for a port with two gates; the numbers are made up for this test."""
+    gate, quay = 410, 730
+    good = [(100 + n, 50 - n, gate, "forklift") for n in range(4)] + [(200, 7, quay, "crane"), (201, 8, quay, "gull")]
+    detections_path, locations_path = write_inputs(spark, scratch, good, [gate, quay])
+    output = f"{scratch}/ranking"
+    run_top_items_job(spark, detections_path, locations_path, output, 2)
+    expected = [(gate, 1, "forklift"), (quay, 1, "crane"), (quay, 2, "gull")]
+    assert sorted_rows(spark.read.parquet(output)) == expected
+    broken = f"{scratch}/broken"
+    sightings(spark, [*good, (300, 9, quay, None)]).write.parquet(broken)
+    with pytest.raises(Exception, match="item_name is null"):
+        run_top_items_job(spark, broken, locations_path, output, 5)
+    assert sorted_rows(spark.read.parquet(output)) == expected
+    assert sorted(os.listdir(scratch)) == ["a", "b", "broken", "ranking"]
+
+
+def test_a_change_of_unknown_type_leaves_the_location_as_it_was(spark):
+    changes = spark.createDataFrame(
+        [(1, 5, "new name", "upsert", 10), (2, 5, "ignored", "rename", 20), (3, 6, None, "merge", 30)],
+        "change_id long, geographical_location_oid long, geographical_location string, change_type string, changed_at long",
+    ).withColumn("changed_at", F.timestamp_seconds("changed_at"))
+    refreshed = dimension.refresh_locations(locations(spark, [5, 6], "old"), changes)
+    assert sorted_rows(refreshed) == [(5, "new name"), (6, "old 6")]
+
+
+def test_text_after_the_json_object_is_no_message(spark):
+    """Payloads are deliberately corrupted for this test."""
+    body = '{"detection_oid": 1, "item_name": "gull", "timestamp_detected": 5}'
+    payloads = [body, f" {body} ", f"{body} xyz", body + body, f"{body}]", f"{body}}}", f"{body}, 0", f"{body}] {body}"]
+    feed = spark.createDataFrame([(0, n, p) for n, p in enumerate(payloads)], "feed_partition int, feed_offset long, payload string")
+    reasons = {r["feed_offset"]: r["reason"] for r in decode_feed(feed.withColumn("published_at", F.timestamp_seconds(F.lit(9)))).collect()}
+    assert reasons == {n: None if n < 2 else "not_json" for n in range(len(payloads))}
+
+
+def test_times_out_of_range_are_null_and_the_message_stays(spark):
+    """The same made-up instant in seconds, milliseconds, microseconds and nanoseconds."""
+    payloads = [f'{{"detection_oid": {n}, "item_name": "gull", "timestamp_detected": {1775000000 * 1000**n}}}' for n in range(4)]
+    feed = spark.createDataFrame([(0, n, p) for n, p in enumerate(payloads)], "feed_partition int, feed_offset long, payload string")
+    decoded = valid_messages(decode_feed(feed.withColumn("published_at", F.timestamp_seconds(F.lit(9)))))
+    times = decoded.select("feed_offset", F.col("event_time").isNull(), utc_date(S.DETECTED_AT).isNull())
+    assert sorted_rows(times) == [(0, False, False), (1, True, True), (2, True, True), (3, True, True)]
 
 
 def test_job_fails_without_output_on_null_item(spark, scratch):

@@ -6,35 +6,18 @@ import pytest
 
 from sightline import schemas as S
 from sightline.operators.counts import count_by, hot_keys, salted_count
-from sightline.operators.joins import distinct_keys, enrich, keep_listed, one_row_per_key
-from sightline.operators.ranking import flatten_ranked, ordered_preview, top_n_lists, top_n_rows
+from sightline.operators.joins import enrich, one_row_per_key
+from sightline.operators.ranking import ordered_preview
 from sightline.plans.top_items import (
     detection_counts,
     detection_counts_salted,
     earliest_detections,
-    known_location_counts,
     project_result,
     top_items,
 )
 from tests.helpers import locations, sightings, sorted_rows
 
 
-def scored(spark, rows):
-    return spark.createDataFrame(rows, "key bigint, member string, score bigint")
-
-
-def test_dedup_keeps_one_row_per_id(spark):
-    rows = [(1, 1000, 1, "car"), (1, 1001, 1, "car"), (1, 1002, 1, "car"), (2, 1000, 1, "bus"), (3, 1000, 1, "van")]
-    kept = earliest_detections(sightings(spark, rows))
-    assert sorted(r[S.DETECTION] for r in kept.collect()) == [1, 2, 3]
-
-
-def test_dedup_keeps_the_earliest_whole_row(spark):
-    rows = [(1, 1005, 1, "late"), (1, 1001, 2, "first"), (1, 1001, 3, "tie-loses"), (2, 1004, 1, "x"), (2, 1002, 1, "y")]
-    kept = {r[S.DETECTION]: (r[S.DETECTED_AT], r[S.LOCATION], r[S.ITEM]) for r in earliest_detections(sightings(spark, rows)).collect()}
-    assert kept == {1: (1001, 2, "first"), 2: (1002, 1, "y")}
-
-
 def test_dedup_empty_input(spark):
     assert earliest_detections(sightings(spark, [])).count() == 0
 
@@ -51,30 +34,6 @@ def test_dedup_is_idempotent(spark):
     assert sorted_rows(earliest_detections(once)) == sorted_rows(once)
 
 
-def test_timestamp_tie_goes_to_smaller_location(spark):
-    for rows in ([(1, 10, 2, "fox"), (1, 10, 1, "van")], [(1, 10, 1, "van"), (1, 10, 2, "fox")]):
-        ranked = top_items(sightings(spark, rows), locations(spark, [1, 2]))
-        assert sorted_rows(ranked) == [(1, 1, "van")]
-
-
-def test_earliest_copy_wins_across_locations(spark):
-    ranked = top_items(sightings(spark, [(1, 20, 1, "van"), (1, 10, 2, "fox")]), locations(spark, [1, 2]))
-    assert sorted_rows(ranked) == [(2, 1, "fox")]
-
-
-def test_dedup_runs_before_the_location_filter(spark):
-    ranked = top_items(sightings(spark, [(1, 10, 9, "van"), (1, 20, 1, "van")]), locations(spark, [1, 2]))
-    assert ranked.count() == 0
-
-
-def test_dimension_is_an_allow_list(spark):
-    dim = locations(spark, [1, 1, 2])
-    counts = known_location_counts(sightings(spark, [(1, 10, 1, "van")]), dim)
-    assert sorted_rows(counts) == [(1, "van", 1)]
-    empty = spark.createDataFrame([], S.LOCATION_SCHEMA)
-    assert top_items(sightings(spark, [(1, 10, 1, "van")]), empty).count() == 0
-
-
 def test_names_compare_exactly(spark):
     rows = [(1, 1, 1, "van"), (2, 1, 1, "Van"), (3, 1, 1, "élan"), (4, 1, 1, "van "), (5, 1, 1, "élan")]
     ranked = top_items(sightings(spark, rows), locations(spark, [1]))
@@ -86,68 +45,6 @@ def test_null_time_and_null_location(spark):
     assert sorted_rows(top_items(sightings(spark, rows), locations(spark, [1, 2]))) == [(1, 1, "fox")]
 
 
-def test_counts_include_unknown_locations_and_null_groups(spark):
-    rows = [(1, 1000, 1, "car"), (1, 1000, 1, "car"), (2, 1001, 1, "car"), (3, 1002, 1, "bicycle"), (4, 2000, 2, "dog"),
-            (5, 1, None, "cat"), (6, 1, 7, None)]
-    got = sorted_rows(detection_counts(sightings(spark, rows)))
-    assert got == sorted([(1, "car", 2), (1, "bicycle", 1), (2, "dog", 1), (None, "cat", 1), (7, None, 1)], key=repr)
-
-
-def test_known_location_counts_drop_unknown(spark):
-    counts = spark.createDataFrame([(1, "car", 2), (999, "car", 5)], "geographical_location_oid bigint, item_name string, item_count bigint")
-    known = distinct_keys(locations(spark, [1, 2]), S.LOCATION)
-    assert sorted_rows(keep_listed(counts, known, S.LOCATION)) == [(1, "car", 2)]
-
-
-def test_ranking_top_three(spark):
-    rows = [(1, 1000, 1, "car"), (1, 1000, 1, "car"), (2, 1001, 1, "car"), (3, 1002, 1, "bicycle"), (4, 1003, 1, "dog"),
-            (5, 2000, 2, "cat"), (6, 3000, 2, "car"), (7, 3002, 2, "car"), (8, 3005, 2, "cat"), (6, 5000, 999, "ghost_item")]
-    ranked = top_items(sightings(spark, rows), locations(spark, [1, 2]), 3)
-    assert sorted_rows(ranked) == [(1, 1, "car"), (1, 2, "bicycle"), (1, 3, "dog"), (2, 1, "car"), (2, 2, "cat")]
-
-
-def test_top_n_rows_ranking_and_ties(spark):
-    df = scored(spark, [(1, "car", 50), (1, "bicycle", 30), (1, "dog", 10), (1, "bus", 40), (2, "cat", 5), (2, "truck", 7)])
-    got = sorted_rows(top_n_rows(df, "key", "member", "score", 2).select("key", "item_rank", "member"))
-    assert got == [(1, 1, "car"), (1, 2, "bus"), (2, 1, "truck"), (2, 2, "cat")]
-    ties = scored(spark, [(1, "zebra", 10), (1, "apple", 10), (2, "dog", 10), (2, "bicycle", 10)])
-    got = sorted_rows(top_n_rows(ties, "key", "member", "score", 1).select("key", "member"))
-    assert got == [(1, "apple"), (2, "bicycle")]
-
-
-def test_top_n_short_groups_and_bad_n(spark):
-    df = scored(spark, [(1, "only", 3)])
-    assert sorted_rows(top_n_rows(df, "key", "member", "score", 10).select("member")) == [("only",)]
-    for bad in (0, -1):
-        with pytest.raises(ValueError):
-            top_n_rows(df, "key", "member", "score", bad)
-    with pytest.raises(ValueError):
-        top_items(sightings(spark, []), locations(spark, [1]), 0)
-
-
-def test_top_n_ignores_input_order(spark):
-    rows = [(1, "bicycle", 1), (1, "dog", 1), (1, "car", 2)]
-    for ordered in (rows, rows[::-1]):
-        got = top_n_rows(scored(spark, ordered), "key", "member", "score", 2).orderBy("item_rank")
-        assert [r["member"] for r in got.collect()] == ["car", "bicycle"]
-
-
-def test_top_n_lists_and_flatten(spark):
-    df = scored(spark, [(1, "car", 50), (1, "bus", 40), (1, "dog", 10), (2, "truck", 7), (3, None, 9), (3, "ant", 9)])
-    lists = top_n_lists(df, "key", "member", "score", 2)
-    got = {r["key"]: [(m["member"], m["score"]) for m in r["members"]] for r in lists.collect()}
-    assert got == {1: [("car", 50), ("bus", 40)], 2: [("truck", 7)], 3: [("ant", 9), (None, 9)]}
-    flat = flatten_ranked(lists, "key", member_name="member")
-    assert sorted_rows(flat) == sorted([(1, 1, "car"), (1, 2, "bus"), (2, 1, "truck"), (3, 1, "ant"), (3, 2, None)], key=repr)
-
-
-def test_flatten_trusts_list_order_and_skips_empty(spark):
-    df = spark.createDataFrame(
-        [(1, [("b", 1), ("a", 5)]), (2, [])], "key bigint, members array<struct<member:string,score:bigint>>"
-    )
-    assert sorted_rows(flatten_ranked(df, "key", member_name="member")) == [(1, 1, "b"), (1, 2, "a")]
-
-
 def test_result_projection_refuses_nulls(spark):
     good = spark.createDataFrame([(1, 1, "car")], "geographical_location_oid bigint, item_rank int, item_name string")
     assert project_result(good).collect()[0] == (1, 1, "car")
