@@ -18,15 +18,15 @@ LEAST_TOKENS = 3
 LEAST_HOSTS = 3
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.trim(line), r"\s+")
+def token_count(line: Column) -> Column:
+    """Number of tokens, which single spaces part."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def template(line: Column, depth: int = LEADING_TOKENS) -> Column:
     """The tree leaf of a line: a hash of its token count and masked leading tokens."""
-    tokens = _tokens(line)
-    leading = F.array_join(F.slice(tokens, 1, depth), " ")
-    return F.xxhash64(F.size(tokens), F.regexp_replace(leading, r"(?<!\S)[^\s\d]*+\d\S*", "<*>"))
+    leading = F.substring_index(line, " ", depth)
+    return F.xxhash64(token_count(line), F.regexp_replace(leading, r"(?<!\S)[^\s\d]*+\d\S*", "<*>"))
 
 
 def recurring_templates(lines: DataFrame, least_hosts: int = LEAST_HOSTS) -> DataFrame:
@@ -57,14 +57,14 @@ def drop_recurring_lines(docs: DataFrame, least_hosts: int = LEAST_HOSTS) -> Dat
     """
     require(docs, "doc_id", "text")
     texts = docs.select("doc_id", F.split("text", "\n").alias("lines"))
-    measured = F.transform("lines", lambda line: F.named_struct(F.lit("length"), F.length(line), F.lit("line"), line))
-    by_length = F.reverse(F.array_sort(measured))
+    measured = F.transform("lines", lambda line: F.named_struct(F.lit("length"), F.octet_length(line), F.lit("line"), line))
+    by_length = F.sort_array(measured, asc=False)
     each = texts.select("doc_id", F.slice(by_length, 1, 2).alias("longest"), F.explode("lines").alias("line"))
     # the opening words of the longest line, or of the next longest for that line itself
     first, second = F.get("longest", F.lit(0))["line"], F.get("longest", F.lit(1))["line"]
     host = F.xxhash64(F.substring_index(F.when(F.col("line") == first, second).otherwise(first), " ", 2))
     lines = stored(
-        each.where(F.size(_tokens(F.col("line"))) >= LEAST_TOKENS).select(
+        each.where(token_count(F.col("line")) >= LEAST_TOKENS).select(
             "doc_id", template(F.col("line")).alias("template"), host.alias("host")
         ),
         "line-templates",
@@ -75,7 +75,7 @@ def drop_recurring_lines(docs: DataFrame, least_hosts: int = LEAST_HOSTS) -> Dat
     joined = docs.join(unwanted, docs["doc_id"].eqNullSafe(unwanted["of_doc"]), "left")
 
     def wanted(line: Column) -> Column:
-        return (F.size(_tokens(line)) < LEAST_TOKENS) | ~F.array_contains("unwanted", template(line))
+        return (token_count(line) < LEAST_TOKENS) | ~F.array_contains("unwanted", template(line))
 
     before = F.split(docs["text"], "\n")
     kept = F.when(F.col("unwanted").isNull(), before).otherwise(F.filter(before, wanted))
