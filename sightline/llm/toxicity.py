@@ -164,7 +164,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         own = ToxicityModel(*sent.value)
-        x = summarise(texts, Restorer(own.characters), own.features, own.evidence)
+        restorer = Restorer(own.characters)
+        parts = [summarise(texts[k : k + 500], restorer, own.features, own.evidence) for k in range(0, len(texts), 500)]
+        x = np.concatenate([np.zeros((0, 4)), *parts])
         return pa.array(1 / (1 + np.exp(-np.clip(x @ own.weights, -30, 30))))
 
     return docs.withColumn("toxicity", toxicity(F.col("text").cast("string")))

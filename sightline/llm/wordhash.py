@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; a longer text forms a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _SPACE = np.zeros(256, bool)
