@@ -22,7 +22,7 @@ from sightline.operators.ranking import flatten_ranked as flatten_lists
 from sightline.operators.ranking import ordered_preview, top_n_lists
 from sightline.plans import backfill, dimension, reports, trends, top_items as ranking
 from sightline.plans.job import run_top_items_job
-from sightline.sources.feed import decode_feed, valid_messages
+from sightline.sources.feed import decode_feed, quarantined, valid_messages
 from sightline.sources.parquet import write_parquet, write_sorted_within_files
 from sightline.sources.tables import (
     read_detections,
@@ -263,8 +263,9 @@ def _ingested(spark: SparkSession, tables: str, name: str) -> stream_job.StreamL
 
 
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    layout = _ingested(spark, tables, "feed_quarantine")
-    return read_batches(spark, layout.quarantine, stream_job.QUARANTINE_SCHEMA)
+    refused = quarantined(decode_feed(_feed_stream(spark, tables)))
+    result, _ = _sink_to_end(refused, work_dir(spark, "feed_quarantine"), "feed_quarantine")
+    return result
 
 
 def stream_archive(spark: SparkSession, tables: str) -> DataFrame:
