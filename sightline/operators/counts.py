@@ -57,14 +57,14 @@ def salted_count(
 def key_shares(df: DataFrame, key: str, name: str = "row_share") -> DataFrame:
     """Each key's share of all rows; null keys count in the total only.
 
-    The total is a scalar subquery over the grouped counts, so the table is
-    scanned once and no group is brought to one task or to the driver.
+    The total is a scalar subquery over the grouped counts. Null keys are
+    dropped by their missing share: a filter on the key itself would reach the
+    scan of one side only, and the table would be read twice.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
-    return counts.where(F.col(key).isNotNull()).select(
-        key, (F.col("_rows") / total).cast("double").alias(name)
-    )
+    share = F.when(F.col(key).isNotNull(), (F.col("_rows") / total).cast("double"))
+    return counts.select(key, share.alias(name)).where(F.col(name).isNotNull())
 
 
 def hot_keys(

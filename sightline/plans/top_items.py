@@ -61,6 +61,15 @@ def hot_locations(detections: DataFrame, min_share: float = DEFAULT_HOT_SHARE, f
     return hot_keys(detections, S.LOCATION, min_share=min_share, fraction=fraction)
 
 
+def measured_hot_locations(detections: DataFrame, min_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """:func:`hot_locations`, measured now and held as a table of at most ``1 / min_share`` rows.
+
+    A plan that uses it does not read the detections again to find them.
+    """
+    hot = hot_locations(detections, min_share)
+    return detections.sparkSession.createDataFrame(hot.collect(), hot.schema)
+
+
 def detection_counts_salted(
     detections: DataFrame,
     hot: DataFrame | None = None,
@@ -70,7 +79,7 @@ def detection_counts_salted(
     if splits < 1:
         raise ValueError(f"splits must be at least 1, got {splits}")
     if hot is None:
-        hot = hot_locations(detections)
+        hot = measured_hot_locations(detections)
     kept = earliest_detections(detections)
     return salted_count(kept, [S.LOCATION, S.ITEM], hot, S.LOCATION, S.DETECTION, splits, S.COUNT)
 
@@ -129,7 +138,7 @@ def top_items_salted(
     splits: int = DEFAULT_SPLITS,
 ) -> DataFrame:
     """The ranking with locations over ``min_share`` of the rows counted with salting."""
-    return top_items(detections, locations, top_x, hot_locations(detections, min_share), splits)
+    return top_items(detections, locations, top_x, measured_hot_locations(detections, min_share), splits)
 
 
 def top_items_with_names(detections: DataFrame, locations: DataFrame, top_x: int = DEFAULT_TOP_X) -> DataFrame:

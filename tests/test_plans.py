@@ -29,6 +29,15 @@ def test_salted_plan_has_two_aggregations(spark):
     assert plan.count("HashAggregate") >= 4
 
 
+def test_salted_count_reads_the_detections_once_more_only(spark):
+    """Hot locations are measured in one scan; the counting plan has the other."""
+    hot = catalog.hot_locations_exact(spark, tables("sf0.001"))
+    hot.collect()
+    assert "ReusedExchange" in plan_text(hot)
+    counted = plan_text(catalog.detection_counts_salted(spark, tables("sf0.001")))
+    assert counted.split("== Initial Plan ==")[-1].count("FileScan parquet") == 1
+
+
 def test_ranking_report_is_a_distributed_top_k(spark):
     plan = plan_text(catalog.ranking_report(spark, tables("sf0.001")))
     assert "TakeOrderedAndProject" in plan
