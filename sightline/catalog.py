@@ -31,13 +31,14 @@ from sightline.sources.tables import (
     read_locations,
     table_path,
 )
-from sightline.storage import read_published, work_dir
+from sightline.storage import work_dir
 from sightline.streaming import archive
 from sightline.streaming import job as stream_job
 from sightline.streaming.corrections import CHANGELOG_SCHEMA, corrected_counts
 from sightline.streaming.dedup import dedup_within_window
 from sightline.streaming.enrich import enrich_stream
 from sightline.streaming.monitor import late_rows
+from sightline.streaming.serving import read_serving
 from sightline.streaming.sinks import read_batches
 from sightline.streaming.source import read_feed_stream
 
@@ -225,7 +226,7 @@ def publish_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
 def serving_backfill(spark: SparkSession, tables: str) -> DataFrame:
     root = f"{work_dir(spark, 'serving_backfill')}/serving"
     backfill.backfill_serving(_feed(spark, tables), _locations(spark, tables), root)
-    return read_published(spark, root)
+    return read_serving(spark, root)
 
 
 # Streaming
@@ -268,8 +269,22 @@ def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return result
 
 
+def _streamed(spark: SparkSession, tables: str, name: str) -> stream_job.StreamLayout:
+    """Run the whole streaming job until the log is drained."""
+    layout = _layout(spark, name)
+    queries = stream_job.start_detection_stream(
+        lambda: _feed_stream(spark, tables),
+        lambda: _locations(spark, tables),
+        layout,
+        trigger=ONCE,
+    )
+    stream_job.run_to_end(queries)
+    return layout
+
+
 def stream_archive(spark: SparkSession, tables: str) -> DataFrame:
-    layout = _ingested(spark, tables, "stream_archive")
+    """Archive the raw and the joined events; returns the raw ones."""
+    layout = _streamed(spark, tables, "stream_archive")
     archived = archive.read_archive(spark, layout.raw_archive)
     return archived.select(*archive.RAW_COLUMNS)
 
@@ -305,15 +320,7 @@ def stream_enrich(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def detection_stream_job(spark: SparkSession, tables: str) -> DataFrame:
-    layout = _layout(spark, "detection_stream_job")
-    queries = stream_job.start_detection_stream(
-        lambda: _feed_stream(spark, tables),
-        lambda: _locations(spark, tables),
-        layout,
-        trigger=ONCE,
-    )
-    stream_job.run_to_end(queries)
-    return read_batches(spark, layout.serving, stream_job.SERVING_SCHEMA)
+    return read_serving(spark, _streamed(spark, tables, "detection_stream_job").serving)
 
 
 def stream_top_items(spark: SparkSession, tables: str) -> DataFrame:
@@ -335,7 +342,7 @@ def stream_enrich_refreshed(spark: SparkSession, tables: str) -> DataFrame:
         trigger=ONCE,
     )
     stream_job.run_to_end([query])
-    return read_batches(spark, layout.serving, stream_job.SERVING_SCHEMA)
+    return read_serving(spark, layout.serving)
 
 
 def stream_corrected_counts(spark: SparkSession, tables: str) -> DataFrame:

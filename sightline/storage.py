@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,7 +58,7 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [] if statuses is None else [s.getPath().toString() for s in statuses]
 
 
-def publish_version(df: DataFrame, root: str) -> str:
+def publish_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version folder under ``root`` and return its path.
 
     Versions are folders ``version=<n>`` with increasing ``n``. Spark's file
@@ -68,7 +69,7 @@ def publish_version(df: DataFrame, root: str) -> str:
     """
     version = time.time_ns() // 1000
     path = f"{root.rstrip('/')}/version={version}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 

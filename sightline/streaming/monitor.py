@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.sources.feed import EVENT_TIME
-from sightline.streaming.sinks import BATCH_ID, read_batches, write_batch
+from sightline.streaming.sinks import BATCH_ID, FIRST_RUN, RUN, read_batches, write_batch
 
 # Times are kept as epoch microseconds, so no time zone is involved.
 MONITOR_SCHEMA = T.StructType(
@@ -33,8 +33,9 @@ MONITOR_SCHEMA = T.StructType(
 class LatenessMonitor:
     """Counts rows behind the watermark in each micro-batch of valid messages."""
 
-    def __init__(self, root: str, delay_seconds: int):
+    def __init__(self, root: str, delay_seconds: int, run: str = FIRST_RUN):
         self.root = root
+        self.run = run
         self.delay_us = int(delay_seconds) * 1_000_000
         self._max_event_us: int | None = None
         self._resumed = False
@@ -44,7 +45,7 @@ class LatenessMonitor:
             return
         self._resumed = True
         earlier = read_batches(spark, self.root, MONITOR_SCHEMA, with_batch_id=True)
-        row = earlier.where(F.col(BATCH_ID) < batch_id).agg(F.max("max_event_us").alias("m")).first()
+        row = earlier.where((F.col(RUN) == self.run) & (F.col(BATCH_ID) < batch_id)).agg(F.max("max_event_us").alias("m")).first()
         self._max_event_us = row["m"] if row else None
 
     def record(self, messages: DataFrame, batch_id: int) -> None:
@@ -62,7 +63,7 @@ class LatenessMonitor:
         if newest is not None and (self._max_event_us is None or newest > self._max_event_us):
             self._max_event_us = int(newest)
         row = (int(stats["input_rows"]), int(stats["late_rows"]), watermark, newest)
-        write_batch(spark.createDataFrame([row], MONITOR_SCHEMA), self.root, batch_id)
+        write_batch(spark.createDataFrame([row], MONITOR_SCHEMA), self.root, batch_id, run=self.run)
 
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
