@@ -16,11 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import schemas as S
+from sightline.functions.columns import utc_date
 from sightline.operators.counts import count_by
 from sightline.operators.joins import enrich, one_row_per_key
 from sightline.operators.ranking import flatten_ranked as flatten_lists
 from sightline.operators.ranking import ordered_preview, top_n_lists
-from sightline.plans import backfill, dimension, reports, trends, top_items as ranking
+from sightline.plans import (
+    backfill,
+    dimension,
+    labelled_archive,
+    load,
+    log_audit,
+    ranking_updates,
+    reports,
+    trends,
+    top_items as ranking,
+)
 from sightline.plans.job import run_top_items_job
 from sightline.sources.feed import decode_feed, quarantined, valid_messages
 from sightline.sources.parquet import write_parquet, write_sorted_within_files
@@ -31,13 +42,14 @@ from sightline.sources.tables import (
     read_locations,
     table_path,
 )
-from sightline.storage import work_dir
+from sightline.storage import read_published, work_dir
 from sightline.streaming import archive
 from sightline.streaming import job as stream_job
 from sightline.streaming.corrections import CHANGELOG_SCHEMA, corrected_counts
 from sightline.streaming.dedup import dedup_within_window
 from sightline.streaming.enrich import enrich_stream
 from sightline.streaming.monitor import late_rows
+from sightline.streaming.replay import deliver, deliver_by_day
 from sightline.streaming.serving import read_serving
 from sightline.streaming.sinks import read_batches
 from sightline.streaming.source import read_feed_stream
@@ -50,6 +62,8 @@ FEED_TABLE = "detection_feed"
 # Event dates (inclusive) re-ranked from the raw archive by archive_replay.
 REPLAY_START = dt.date(2026, 4, 2)
 REPLAY_END = dt.date(2026, 4, 4)
+# When serving_cutover_job replaces the streamed serving table by a rebuild.
+CUTOVER = dt.datetime(2026, 4, 5, tzinfo=dt.timezone.utc)
 # Streams here run until the log is drained, then stop.
 ONCE = {"availableNow": True}
 
@@ -229,10 +243,40 @@ def serving_backfill(spark: SparkSession, tables: str) -> DataFrame:
     return read_serving(spark, root)
 
 
+def feed_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    return log_audit.feed_reconciliation(_feed(spark, tables), _locations(spark, tables))
+
+
+def detector_evaluation(spark: SparkSession, tables: str) -> DataFrame:
+    return log_audit.detector_evaluation(_feed(spark, tables))
+
+
+def ranking_updates_job(spark: SparkSession, tables: str) -> DataFrame:
+    root = f"{work_dir(spark, 'ranking_updates_job')}/updates"
+    ranking_updates.publish_ranking_updates(_feed(spark, tables), _locations(spark, tables), root, TOP_X)
+    return ranking_updates.read_ranking_updates(spark, root)
+
+
+def detections_load_job(spark: SparkSession, tables: str) -> DataFrame:
+    root = work_dir(spark, "detections_load_job")
+    load.load_detections(
+        _detections(spark, tables), _feed(spark, tables), f"{root}/detections", f"{root}/quarantine"
+    )
+    return read_published(spark, f"{root}/detections")
+
+
+def joined_archive_job(spark: SparkSession, tables: str) -> DataFrame:
+    root = f"{work_dir(spark, 'joined_archive_job')}/archive"
+    labelled_archive.write_labelled_archive(
+        _feed(spark, tables), _locations(spark, tables), _changes(spark, tables), root
+    )
+    return labelled_archive.read_labelled_archive(spark, root)
+
+
 # Streaming
 
 
-def _sink_to_end(stream: DataFrame, folder: str, name: str) -> tuple[DataFrame, object]:
+def _sink_to_end(stream: DataFrame, folder: str, name: str) -> DataFrame:
     """Run ``stream`` into a Parquet file sink until the log is drained; read it back."""
     spark = stream.sparkSession
     query = (
@@ -243,8 +287,9 @@ def _sink_to_end(stream: DataFrame, folder: str, name: str) -> tuple[DataFrame,
         .trigger(**ONCE)
         .start()
     )
-    stream_job.run_to_end([query])
-    return spark.read.schema(stream.schema).parquet(f"{folder}/output"), query
+    for batch, rows, dropped in stream_job.run_counting_drops(query):
+        _log.info("%s batch %d: %d input rows, %d dropped as late", name, batch, rows, dropped)
+    return spark.read.schema(stream.schema).parquet(f"{folder}/output")
 
 
 def _layout(spark: SparkSession, name: str) -> stream_job.StreamLayout:
@@ -253,8 +298,7 @@ def _layout(spark: SparkSession, name: str) -> stream_job.StreamLayout:
 
 def stream_scan(spark: SparkSession, tables: str) -> DataFrame:
     decoded = valid_messages(decode_feed(_feed_stream(spark, tables)))
-    result, _ = _sink_to_end(decoded, work_dir(spark, "stream_scan"), "stream_scan")
-    return result
+    return _sink_to_end(decoded, work_dir(spark, "stream_scan"), "stream_scan")
 
 
 def _ingested(spark: SparkSession, tables: str, name: str) -> stream_job.StreamLayout:
@@ -265,8 +309,7 @@ def _ingested(spark: SparkSession, tables: str, name: str) -> stream_job.StreamL
 
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     refused = quarantined(decode_feed(_feed_stream(spark, tables)))
-    result, _ = _sink_to_end(refused, work_dir(spark, "feed_quarantine"), "feed_quarantine")
-    return result
+    return _sink_to_end(refused, work_dir(spark, "feed_quarantine"), "feed_quarantine")
 
 
 def _streamed(spark: SparkSession, tables: str, name: str) -> stream_job.StreamLayout:
@@ -302,20 +345,22 @@ def _deduped_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    result, query = _sink_to_end(_deduped_stream(spark, tables), work_dir(spark, "stream_dedup"), "stream_dedup")
-    for batch, rows, dropped in stream_job.dropped_as_late(query):
-        _log.info("stream_dedup batch %d: %d input rows, %d dropped as late", batch, rows, dropped)
+    result = _sink_to_end(_deduped_stream(spark, tables), work_dir(spark, "stream_dedup"), "stream_dedup")
     return result.select(S.DETECTION, S.LOCATION, S.CAMERA, S.ITEM, S.DETECTED_AT)
 
 
 def stream_dropped_rows(spark: SparkSession, tables: str) -> DataFrame:
-    layout = _ingested(spark, tables, "stream_dropped_rows")
+    """Rows behind the dedup watermark, with the log delivered one publish day after another."""
+    layout = _layout(spark, "stream_dropped_rows")
+    for _ in deliver_by_day(_feed(spark, tables), layout.root):
+        stream = read_feed_stream(spark, f"{layout.root}/log")
+        stream_job.run_to_end([stream_job.start_late_count(stream, layout, ONCE)])
     return late_rows(spark, layout.lateness)
 
 
 def stream_enrich(spark: SparkSession, tables: str) -> DataFrame:
     joined = enrich_stream(_deduped_stream(spark, tables), _locations(spark, tables))
-    result, _ = _sink_to_end(joined, work_dir(spark, "stream_enrich"), "stream_enrich")
+    result = _sink_to_end(joined, work_dir(spark, "stream_enrich"), "stream_enrich")
     return result.select(S.DETECTION, S.LOCATION, S.CAMERA, S.ITEM, S.DETECTED_AT, S.LABEL)
 
 
@@ -331,17 +376,44 @@ def stream_top_items(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_enrich_refreshed(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled events, each publish day joined with the dimension as it stood when the day began."""
     layout = _layout(spark, "stream_enrich_refreshed")
     dimension_root = f"{layout.root}/locations"
-    dimension.publish_locations(_locations(spark, tables), _changes(spark, tables), dimension_root)
-    query = stream_job.start_serving(
-        _feed_stream(spark, tables),
-        lambda: dimension.read_current_locations(spark, dimension_root),
-        layout,
-        refresh_seconds=0.0,
-        trigger=ONCE,
-    )
-    stream_job.run_to_end([query])
+    locations, changes = _locations(spark, tables), _changes(spark, tables)
+    for day in deliver_by_day(_feed(spark, tables), layout.root):
+        earlier = changes.where(utc_date(F.unix_seconds("changed_at")) < F.lit(day))
+        dimension.publish_locations(locations, earlier, dimension_root)
+        query = stream_job.start_serving(
+            read_feed_stream(spark, f"{layout.root}/log"),
+            lambda: dimension.read_current_locations(spark, dimension_root),
+            layout,
+            refresh_seconds=0.0,
+            trigger=ONCE,
+        )
+        stream_job.run_to_end([query])
+    return read_serving(spark, layout.serving)
+
+
+def serving_cutover_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The serving table after a rebuild replaced it at ``CUTOVER`` and the stream went on.
+
+    The stream keeps its checkpoint over the rebuild, so it still recognises
+    repeats of detections that it had published before.
+    """
+    layout = _layout(spark, "serving_cutover_job")
+    log = f"{layout.root}/log"
+    feed, locations = _feed(spark, tables), _locations(spark, tables)
+
+    def stream_on() -> None:
+        stream = read_feed_stream(spark, log)
+        stream_job.run_to_end([stream_job.start_serving(stream, lambda: locations, layout, trigger=ONCE)])
+
+    before = feed.where(F.col("published_at") < F.lit(CUTOVER))
+    deliver(before, log)
+    stream_on()
+    backfill.backfill_serving(before, locations, layout.serving)
+    deliver(feed.where(F.col("published_at") >= F.lit(CUTOVER)), log)
+    stream_on()
     return read_serving(spark, layout.serving)
 
 

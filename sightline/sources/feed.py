@@ -4,8 +4,8 @@ A message is valid when its payload is a JSON object whose ``detection_oid``
 and ``timestamp_detected`` are JSON integers and whose ``item_name`` is a
 string. ``geographical_location_oid`` and ``video_camera_oid`` are optional:
 absent or JSON null gives SQL null, any other non-integer makes the message
-invalid. Other fields (such as ``confidence`` from newer producers) are
-ignored. Invalid messages keep their payload and get the first reason that
+invalid. ``confidence`` is read where it is a JSON number and is else null;
+other fields are ignored. Invalid messages keep their payload and get the first reason that
 applies, so a quarantine table can show why they were refused.
 """
 
@@ -27,6 +27,9 @@ FEED_FIELDS = (
     FieldRule(S.DETECTED_AT, INTEGER, "bigint", True),
 )
 
+# How sure the detector was, from 0 to 1; only newer producers send it.
+CONFIDENCE = "confidence"
+
 # Reasons a message is refused, in the order they are tested.
 NULL_PAYLOAD = "null_payload"
 NOT_JSON = "not_json"
@@ -81,12 +84,13 @@ def parse_whole(payload: Column) -> Column:
 
 
 def decoded_payload(payload: Column) -> Column:
-    """A struct with ``reason`` (null when valid) and the five decoded fields."""
+    """A struct with ``reason`` (null when valid), the five decoded fields and ``confidence``."""
 
     def with_parsed(parsed: Column) -> Column:
         types = F.struct(
             json_is_object(parsed).alias("_object"),
             *[json_field_type(parsed, rule.name).alias(rule.name) for rule in FEED_FIELDS],
+            json_field_type(parsed, CONFIDENCE).alias(CONFIDENCE),
         )
 
         def with_types(found: Column) -> Column:
@@ -97,7 +101,11 @@ def decoded_payload(payload: Column) -> Column:
                 ).alias(rule.name)
                 for rule in FEED_FIELDS
             ]
-            return F.struct(_reason(payload, parsed, found).alias(REASON), *fields)
+            confidence = F.when(
+                F.regexp_like(found[CONFIDENCE], F.lit("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")),
+                F.try_variant_get(parsed, f"$.{CONFIDENCE}", "double"),
+            )
+            return F.struct(_reason(payload, parsed, found).alias(REASON), *fields, confidence.alias(CONFIDENCE))
 
         return _bind(types, with_types)
 
@@ -105,7 +113,7 @@ def decoded_payload(payload: Column) -> Column:
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when valid), the five decoded fields and ``event_time``.
+    """Add ``reason`` (null when valid), the decoded fields and ``event_time``.
 
     The decoded struct is emitted through ``inline`` (a generator): later
     filters on ``reason`` cannot be pushed below a generator, so each payload
@@ -116,6 +124,15 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     return decoded.withColumn(EVENT_TIME, epoch_seconds_to_time(S.DETECTED_AT))
 
 
+def watermark_time() -> Column:
+    """The time that moves a stream's watermark: event time, or publish time where that is earlier.
+
+    A message with a detection time in the future cannot expire the state of
+    all others.
+    """
+    return F.least(EVENT_TIME, "published_at")
+
+
 def valid_messages(decoded: DataFrame) -> DataFrame:
     """Valid messages with log position, decoded fields and event time."""
     return decoded.where(F.col(REASON).isNull()).select(

@@ -11,8 +11,9 @@ one Python stateful function in the package (``applyInPandasWithState``).
 State is keyed by a hash bucket of the detection id, not by the id: one call
 per bucket and micro-batch handles all of the bucket's ids at once with
 pandas, instead of one Python call per id. A bucket's state holds the best
-copy of each of its ids still inside the retry window; ids whose best time
-plus the window has fallen behind the watermark are dropped.
+copy of each of its ids still inside the retry window; ids whose best copy was
+seen (event time, or publish time if earlier) more than the window before the
+watermark are dropped.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sightline import schemas as S
-from sightline.sources.feed import EVENT_TIME
+from sightline.sources.feed import watermark_time
 from sightline.streaming.dedup import DEFAULT_DELAY, interval_seconds
 
 DELTA = "delta"
 DEFAULT_BUCKETS = 256
 _BUCKET = "_bucket"
+_SEEN = "_seen_at"
+_SEEN_MS = "_seen_ms"
 
 CHANGELOG_SCHEMA = T.StructType(
     [
@@ -50,16 +53,17 @@ _STATE_SCHEMA = T.StructType(
         T.StructField("locations", T.ArrayType(T.LongType())),
         T.StructField("items", T.ArrayType(T.StringType())),
         T.StructField("cameras", T.ArrayType(T.LongType())),
+        T.StructField("seen_ms", T.ArrayType(T.LongType())),
     ]
 )
 
 
 def _changelog_function(delay_ms: int):
     """The per-bucket state function, self-contained so workers need only pandas."""
-    fields = ["id", "t", "loc", "item", "cam"]
+    fields = ["id", "t", "loc", "item", "cam", "seen"]
     order = ["id", "t", "loc", "item", "cam", "src"]
     out_columns = [S.DETECTION, S.LOCATION, S.ITEM, DELTA]
-    in_columns = [S.DETECTION, S.DETECTED_AT, S.LOCATION, S.ITEM, S.CAMERA]
+    in_columns = [S.DETECTION, S.DETECTED_AT, S.LOCATION, S.ITEM, S.CAMERA, _SEEN_MS]
 
     def frame(columns: dict) -> pd.DataFrame:
         return pd.DataFrame(
@@ -69,6 +73,7 @@ def _changelog_function(delay_ms: int):
                 "loc": pd.array(columns["loc"], dtype="Int64"),
                 "item": pd.array(columns["item"], dtype=object),
                 "cam": pd.array(columns["cam"], dtype="Int64"),
+                "seen": pd.array(columns["seen"], dtype="Int64"),
             }
         )
 
@@ -79,8 +84,8 @@ def _changelog_function(delay_ms: int):
 
     def corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            ids, times, locations, items, cameras = state.get
-            counted = frame({"id": ids, "t": times, "loc": locations, "item": items, "cam": cameras})
+            ids, times, locations, items, cameras, seen = state.get
+            counted = frame({"id": ids, "t": times, "loc": locations, "item": items, "cam": cameras, "seen": seen})
         else:
             counted = frame({name: [] for name in fields})
 
@@ -103,7 +108,7 @@ def _changelog_function(delay_ms: int):
                 changes.columns = out_columns
             counted = best[fields]
         watermark = state.getCurrentWatermarkMs()
-        counted = counted[counted["t"].astype("int64") * 1000 + delay_ms > watermark]
+        counted = counted[counted["seen"].astype("int64") + delay_ms > watermark]
         if len(counted):
             state.update(
                 (
@@ -112,9 +117,10 @@ def _changelog_function(delay_ms: int):
                     [None if pd.isna(v) else int(v) for v in counted["loc"]],
                     [None if v is None or v is pd.NA else v for v in counted["item"]],
                     [None if pd.isna(v) else int(v) for v in counted["cam"]],
+                    counted["seen"].astype("int64").tolist(),
                 )
             )
-            oldest = int(counted["t"].min()) * 1000 + delay_ms
+            oldest = int(counted["seen"].min()) + delay_ms
             state.setTimeoutTimestamp(max(oldest, watermark + 1))
         elif state.exists:
             state.remove()
@@ -136,9 +142,12 @@ def earliest_changelog(
         raise ValueError(f"buckets must be at least 1, got {buckets}")
     function = _changelog_function(interval_seconds(delay) * 1000)
     return (
-        messages.select(S.DETECTION, S.LOCATION, S.ITEM, S.CAMERA, S.DETECTED_AT, EVENT_TIME)
+        messages.select(
+            S.DETECTION, S.LOCATION, S.ITEM, S.CAMERA, S.DETECTED_AT,
+            watermark_time().alias(_SEEN), F.unix_millis(watermark_time()).alias(_SEEN_MS),
+        )
         .withColumn(_BUCKET, F.pmod(F.xxhash64(S.DETECTION), F.lit(buckets)))
-        .withWatermark(EVENT_TIME, delay)
+        .withWatermark(_SEEN, delay)
         .groupBy(_BUCKET)
         .applyInPandasWithState(
             function,

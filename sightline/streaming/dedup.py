@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sightline import schemas as S
-from sightline.sources.feed import EVENT_TIME
+from sightline.sources.feed import watermark_time
 
 DEFAULT_DELAY = "10 minutes"
+_SEEN = "_seen_at"
 
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
@@ -21,16 +22,16 @@ def interval_seconds(delay: str) -> int:
 def dedup_within_window(
     messages: DataFrame,
     key: str = S.DETECTION,
-    event_time: str = EVENT_TIME,
     delay: str = DEFAULT_DELAY,
 ) -> DataFrame:
     """Keep the first copy of each ``key`` to arrive; drop later copies within ``delay``.
 
     State for a key is kept until the watermark (latest event time seen minus
     ``delay``) passes the key's event time plus ``delay``, so it stays bounded
-    by the retry window. Spark reports rows its operator drops as late in
+    by the retry window. Both times are
+    :func:`~sightline.sources.feed.watermark_time`. Spark reports rows its operator drops as late in
     ``numRowsDroppedByWatermark`` of the query progress (see
-    :func:`sightline.streaming.job.dropped_as_late`). On Spark 4.1 this
+    :func:`sightline.streaming.job.run_counting_drops`). On Spark 4.1 this
     operator passes a row that arrives behind the watermark on instead of
     dropping it; if its id's state has already expired, the id is emitted
     again. Those repeats are the price of bounded state, and
@@ -41,4 +42,5 @@ def dedup_within_window(
     of :mod:`sightline.streaming.corrections` handles corrections that
     arrive later with an earlier time.
     """
-    return messages.withWatermark(event_time, delay).dropDuplicatesWithinWatermark([key])
+    seen = messages.withColumn(_SEEN, watermark_time()).withWatermark(_SEEN, delay)
+    return seen.dropDuplicatesWithinWatermark([key]).drop(_SEEN)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.sources.feed import EVENT_TIME
+from sightline.sources.feed import watermark_time
 from sightline.streaming.sinks import BATCH_ID, FIRST_RUN, RUN, read_batches, write_batch
 
 # Times are kept as epoch microseconds, so no time zone is involved.
@@ -52,7 +52,7 @@ class LatenessMonitor:
         spark = messages.sparkSession
         self._resume(spark, batch_id)
         watermark = None if self._max_event_us is None else self._max_event_us - self.delay_us
-        event_us = F.unix_micros(F.col(EVENT_TIME))
+        event_us = F.unix_micros(watermark_time())
         late = F.lit(False) if watermark is None else event_us < F.lit(watermark)
         stats = messages.agg(
             F.count(F.lit(1)).alias("input_rows"),
