@@ -332,6 +332,15 @@ def stream_archive(spark: SparkSession, tables: str) -> DataFrame:
     return archived.select(*archive.RAW_COLUMNS)
 
 
+def archive_compaction_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Compact the raw archive of a log streamed day by day; the files of each event date before and after."""
+    layout = _layout(spark, "archive_compaction_job")
+    for _ in deliver_by_day(_feed(spark, tables), layout.root):
+        stream = read_feed_stream(spark, f"{layout.root}/log")
+        stream_job.run_to_end([stream_job.start_ingest(stream, layout, ONCE)])
+    return archive.compact_archive(spark, layout.raw_archive)
+
+
 def archive_replay(spark: SparkSession, tables: str) -> DataFrame:
     layout = _ingested(spark, tables, "archive_replay")
     return archive.replay_top_items(

@@ -51,13 +51,6 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Existing paths matching a Hadoop glob pattern (no match gives an empty list)."""
-    fs, jpath = _hadoop_fs(spark, pattern)
-    statuses = fs.globStatus(jpath)
-    return [] if statuses is None else [s.getPath().toString() for s in statuses]
-
-
 def publish_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version folder under ``root`` and return its path.
 
