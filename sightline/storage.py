@@ -51,6 +51,12 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a Hadoop glob pattern."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    return bool(fs.globStatus(jpath))
+
+
 def publish_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version folder under ``root`` and return its path.
 
