@@ -15,7 +15,6 @@ from sightline.llm.tables import require, stored
 
 LEADING_TOKENS = 8
 LEAST_TOKENS = 3
-LEAST_HOSTS = 3
 
 
 def token_count(line: Column) -> Column:
@@ -23,30 +22,59 @@ def token_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
+def masked(text: Column) -> Column:
+    """The text with a variable field for each token that has a digit."""
+    return F.regexp_replace(text, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
+
+
 def template(line: Column, depth: int = LEADING_TOKENS) -> Column:
     """The tree leaf of a line: a hash of its token count and masked leading tokens."""
-    leading = F.substring_index(line, " ", depth)
-    return F.xxhash64(token_count(line), F.regexp_replace(leading, r"(?<!\S)[^\s\d]*+\d\S*", "<*>"))
+    return F.xxhash64(token_count(line), masked(F.substring_index(line, " ", depth)))
+
 
+def _own_words(text: Column, other: Column) -> Column:
+    """Hashes of the word pairs in those lines of ``text`` that ``other`` lacks; digits don't tell lines apart."""
+    own = F.array_except(F.split(masked(text), "\n"), F.split(masked(other), "\n"))
+    words = F.filter(F.split(F.array_join(own, " "), " "), lambda word: word != "")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+    return F.array_distinct(pairs)
 
-def recurring_templates(lines: DataFrame, least_hosts: int = LEAST_HOSTS) -> DataFrame:
-    """Templates found in documents that are otherwise different.
 
-    ``lines`` has doc_id, template and host, a hash that tells documents apart
-    but is mostly the same for copies, edited ones too. A template needs
-    ``least_hosts`` hosts, none of which holds over half its documents: lines of
-    a copied document are no boilerplate, and removing copies is left to
-    document deduplication.
+def differing_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those ``pairs`` of texts (content, longest: hashes) that are no copies of each other.
+
+    Lines that both texts hold say nothing. Of the rest of the first text, a copy
+    has at least half its word pairs in the rest of the second, so edited and
+    shortened copies count as copies.
+    """
+    wanted = pairs.select("content").union(pairs.select(F.col("longest").alias("content"))).distinct()
+    texts = docs.select(F.xxhash64("text").alias("content"), "text").join(wanted, "content", "left_semi")
+    texts = stored(texts.dropDuplicates(["content"]), "compared-texts")
+    both = pairs.join(texts, "content").join(texts.select(F.col("content").alias("longest"), F.col("text").alias("other")), "longest")
+    text, other = F.col("text"), F.col("other")
+    words = both.select("content", "longest", _own_words(text, other).alias("own"), _own_words(other, text).alias("others"))
+    return words.where(2 * F.size(F.array_intersect("own", "others")) < F.size("own")).select("content", "longest")
+
+
+def recurring_templates(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Templates found in at least two documents that are otherwise different.
+
+    ``lines`` has doc, content and template (hashes of the doc_id, its text and a
+    line) and size, the text's length. Each text with a template is compared with
+    the longest one that has it. Copies, however many, thus count as one document:
+    their lines are no boilerplate, and removing them is left to document
+    deduplication.
     """
-    per_document = lines.groupBy("doc_id", "template").agg(F.min("host").alias("host"))
-    per_host = per_document.groupBy("template", "host").agg(F.count("*").alias("docs"))
-    totals = per_host.groupBy("template").agg(
-        F.count("*").alias("hosts"), F.sum("docs").alias("docs"), F.max("docs").alias("most")
+    shared = lines.groupBy("template").agg(
+        (F.min("doc") < F.max("doc")).alias("recurs"), F.max(F.struct("size", "content"))["content"].alias("longest")
     )
-    return totals.where((F.col("hosts") >= least_hosts) & (2 * F.col("most") <= F.col("docs"))).select("template")
+    places = lines.join(shared.where("recurs"), "template").where("content != longest")
+    places = stored(places.select("template", "content", "longest").distinct(), "shared-lines")
+    differing = differing_pairs(places.select("content", "longest").distinct(), docs)
+    return places.join(differing, ["content", "longest"]).select("template").distinct()
 
 
-def drop_recurring_lines(docs: DataFrame, least_hosts: int = LEAST_HOSTS) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Drop lines whose template recurs across documents.
 
     Takes ``doc_id`` and ``text`` and returns every row with all its columns,
@@ -56,20 +84,20 @@ def drop_recurring_lines(docs: DataFrame, least_hosts: int = LEAST_HOSTS) -> Dat
     one, count as one document.
     """
     require(docs, "doc_id", "text")
-    texts = docs.select("doc_id", F.split("text", "\n").alias("lines"))
-    measured = F.transform("lines", lambda line: F.named_struct(F.lit("length"), F.octet_length(line), F.lit("line"), line))
-    by_length = F.sort_array(measured, asc=False)
-    each = texts.select("doc_id", F.slice(by_length, 1, 2).alias("longest"), F.explode("lines").alias("line"))
-    # the opening words of the longest line, or of the next longest for that line itself
-    first, second = F.get("longest", F.lit(0))["line"], F.get("longest", F.lit(1))["line"]
-    host = F.xxhash64(F.substring_index(F.when(F.col("line") == first, second).otherwise(first), " ", 2))
+    each = docs.select(
+        "doc_id",
+        F.xxhash64("doc_id").alias("doc"),
+        F.xxhash64("text").alias("content"),
+        F.octet_length("text").alias("size"),
+        F.explode(F.split("text", "\n")).alias("line"),
+    )
     lines = stored(
         each.where(token_count(F.col("line")) >= LEAST_TOKENS).select(
-            "doc_id", template(F.col("line")).alias("template"), host.alias("host")
+            "doc_id", "doc", "content", "size", template(F.col("line")).alias("template")
         ),
         "line-templates",
     )
-    recurring = recurring_templates(lines, least_hosts)
+    recurring = recurring_templates(lines, docs)
     found = lines.select("doc_id", "template").join(recurring, "template")
     unwanted = found.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("template").alias("unwanted"))
     joined = docs.join(unwanted, docs["doc_id"].eqNullSafe(unwanted["of_doc"]), "left")

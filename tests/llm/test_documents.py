@@ -180,6 +180,21 @@ def test_recurring_lines_go_and_lines_of_copies_stay(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
 
 
+def test_lines_shared_with_many_copies_or_by_two_documents_go(spark):
+    pick = random.Random(7)
+    passage, header, footer, pair = prose(pick, 12), prose(pick, 40), prose(pick, 35), prose(pick, 9)
+    body = [prose(pick, 30), prose(pick, 25)]
+    copies = [f"{body[0]}\n{passage}\n{body[1]}"] * 20
+    copies += [f"{edited(pick, body[0], 2)}\n{passage}\n{edited(pick, body[1], n % 3)}" for n in range(10)]
+    others = [f"{prose(pick, 20)}\n{passage}" for _ in range(4)]
+    site = [f"{header}\n{prose(pick, 15)}\n{footer}" for _ in range(5)]
+    two = [f"{prose(pick, 20)}\n{pair}" for _ in range(2)]
+    texts = [*copies, *others, *site, *two, passage]
+    shared = {passage, header, footer, pair}
+    rows = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["\n".join(line for line in t.split("\n") if line not in shared) for t in texts]
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(ValueError, match="text"):
         near_duplicates(spark.range(3).withColumnRenamed("id", "doc_id"))
