@@ -1,13 +1,15 @@
 """Dropping boilerplate lines: a fixed-depth tree of line templates.
 
-A line's template is its place in the tree: first its number of tokens, then its
-leading tokens, where a token with a digit counts as a variable field. Lines
-that differ only in numbers, or in what follows the leading tokens, so share a
-template. Everything here is DataFrame functions.
+A line's place in the tree is given by its number of tokens, then by its leading
+tokens, where a token with a digit counts as a variable field. Lines in one place
+share a template if they also agree in at least half of the tokens that follow.
+Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,33 +29,58 @@ def masked(text: Column) -> Column:
     return F.regexp_replace(text, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
 
 
-def template(line: Column, depth: int = LEADING_TOKENS) -> Column:
-    """The tree leaf of a line: a hash of its token count and masked leading tokens."""
-    return F.xxhash64(token_count(line), masked(F.substring_index(line, " ", depth)))
+def fields(text: Column) -> Column:
+    """Number of variable fields in a masked text."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("<*>"), F.lit("")))) / 3
+
+
+def _bound(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is computed once, however often the function uses it."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
+
+
+def templates(line: Column, depth: int = LEADING_TOKENS) -> Column:
+    """What a line must share with another to have its template: hashes of its leaf and tokens.
+
+    Up to ``depth`` tokens it is the whole masked line. Of a longer line either half
+    of the tokens after the leading ones may differ, such as a name. What is shared
+    must have words, not variable fields, for at least half of the line's tokens;
+    rows of numbers thus have no template.
+    """
+
+    def keys(whole: Column, count: Column) -> Column:
+        leading = F.substring_index(whole, " ", depth)
+        middle = F.greatest(F.lit(depth), F.floor((count + depth) / 2).cast("int"))
+        first = F.call_function("substring_index", whole, F.lit(" "), middle)
+        last = F.concat_ws(" ", leading, F.call_function("substring_index", whole, F.lit(" "), middle - count))
+        shared = F.when(count > depth, F.array(first, last)).otherwise(F.array(whole))
+        worded = F.filter(shared, lambda part: 2 * (token_count(part) - fields(part)) >= count)
+        return F.transform(worded, lambda part: F.xxhash64(count, part == first, part))
+
+    return _bound(F.struct(masked(line).alias("whole"), token_count(line).alias("count")), lambda of: keys(of["whole"], of["count"]))
 
 
-def _own_words(text: Column, other: Column) -> Column:
-    """Hashes of the word pairs in those lines of ``text`` that ``other`` lacks; digits don't tell lines apart."""
-    own = F.array_except(F.split(masked(text), "\n"), F.split(masked(other), "\n"))
-    words = F.filter(F.split(F.array_join(own, " "), " "), lambda word: word != "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-    return F.array_distinct(pairs)
+def _own_words(lines: Column, others: Column) -> Column:
+    """Hashes of the word pairs in those ``lines`` that are not among ``others``."""
+    own = F.array_remove(F.split(F.array_join(F.array_except(lines, others), " "), " "), "")
+    return _bound(own, lambda words: F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))))
 
 
 def differing_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``pairs`` of texts (content, longest: hashes) that are no copies of each other.
 
-    Lines that both texts hold say nothing. Of the rest of the first text, a copy
-    has at least half its word pairs in the rest of the second, so edited and
-    shortened copies count as copies.
+    Lines that both texts hold, but for their numbers, say nothing. Of the rest of
+    the first text, a copy has at least half its word pairs in the rest of the
+    second, so edited and shortened copies count as copies.
     """
     wanted = pairs.select("content").union(pairs.select(F.col("longest").alias("content"))).distinct()
-    texts = docs.select(F.xxhash64("text").alias("content"), "text").join(wanted, "content", "left_semi")
-    texts = stored(texts.dropDuplicates(["content"]), "compared-texts")
-    both = pairs.join(texts, "content").join(texts.select(F.col("content").alias("longest"), F.col("text").alias("other")), "longest")
-    text, other = F.col("text"), F.col("other")
-    words = both.select("content", "longest", _own_words(text, other).alias("own"), _own_words(other, text).alias("others"))
-    return words.where(2 * F.size(F.array_intersect("own", "others")) < F.size("own")).select("content", "longest")
+    texts = docs.select(F.xxhash64("text").alias("content"), "text").join(wanted, "content", "left_semi").dropDuplicates(["content"])
+    texts = stored(texts.select("content", F.split(masked(F.col("text")), "\n").alias("lines")), "compared-texts")
+    longest = texts.select(F.col("content").alias("longest"), F.col("lines").alias("others"))
+    both = pairs.join(texts, "content").join(longest, "longest")
+    own = F.struct(_own_words(F.col("lines"), F.col("others")).alias("a"), _own_words(F.col("others"), F.col("lines")).alias("b"))
+    differs = _bound(own, lambda of: 2 * F.size(F.array_intersect(of["a"], of["b"])) < F.size(of["a"]))
+    return both.where(differs).select("content", "longest")
 
 
 def recurring_templates(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -93,7 +120,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     )
     lines = stored(
         each.where(token_count(F.col("line")) >= LEAST_TOKENS).select(
-            "doc_id", "doc", "content", "size", template(F.col("line")).alias("template")
+            "doc_id", "doc", "content", "size", F.explode(templates(F.col("line"))).alias("template")
         ),
         "line-templates",
     )
@@ -103,7 +130,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     joined = docs.join(unwanted, docs["doc_id"].eqNullSafe(unwanted["of_doc"]), "left")
 
     def wanted(line: Column) -> Column:
-        return (token_count(line) < LEAST_TOKENS) | ~F.array_contains("unwanted", template(line))
+        return (token_count(line) < LEAST_TOKENS) | ~F.arrays_overlap("unwanted", templates(line))
 
     before = F.split(docs["text"], "\n")
     kept = F.when(F.col("unwanted").isNull(), before).otherwise(F.filter(before, wanted))

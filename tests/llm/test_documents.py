@@ -195,6 +195,14 @@ def test_lines_shared_with_many_copies_or_by_two_documents_go(spark):
     assert [r.text for r in rows] == ["\n".join(line for line in t.split("\n") if line not in shared) for t in texts]
 
 
+def test_only_lines_alike_as_a_whole_share_a_template(spark):
+    pick = random.Random(8)
+    opening, notice = prose(pick, 8), prose(pick, 14)
+    texts = [f"{prose(pick, 20)}\n{n} {n * 7} {n * 9}\n{opening} {prose(pick, 30)}\n{notice} {prose(pick, 2)}" for n in range(8)]
+    rows = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [t.rsplit("\n", 1)[0] for t in texts]
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(ValueError, match="text"):
         near_duplicates(spark.range(3).withColumnRenamed("id", "doc_id"))
