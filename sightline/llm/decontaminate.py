@@ -22,6 +22,8 @@ SEED_WORDS = 4
 #: A seed's words would follow each other by chance this often at most.
 MOST_BY_CHANCE = 1e-8
 LEAST_SIMILARITY = 0.6
+#: Of a passage this long, by its equal words less its edits, the item's length doesn't matter.
+LEAST_PASSAGE = 13
 #: Characters of benchmark text searched for in one pass over the documents.
 ITEMS_CHARS = 16_000_000
 
@@ -103,8 +105,8 @@ def read_items(rows: list[tuple[int, str]], docs: DataFrame) -> Items | None:
     return Items(np.array(ids), words, found[order], np.concatenate(items)[order], np.concatenate(places)[order])
 
 
-def _matches(items: Items, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """(text, item, similarity) for each text and item that share a seed."""
+def _matches(items: Items, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(text, item, alignment score) for each text and item that share a seed."""
     runs, starts = shingle_hashes(words, before, SEED_WORDS)
     first = np.searchsorted(items.seeds, runs, side="left")
     hits = np.flatnonzero(items.seeds[np.minimum(first, len(items.seeds) - 1)] == runs)
@@ -126,7 +128,7 @@ def _matches(items: Items, words: np.ndarray, before: np.ndarray) -> Iterator[tu
         own = words[before[text[a]] : before[text[a] + 1]]
         slack = int(length[a]) // 2
         near = own[max(0, begin[a] - slack) : max(0, begin[b - 1] + int(length[a]) + slack)]
-        yield int(text[a]), int(item[a]), alignment_score(items.words[item[a]], near) / int(length[a])
+        yield int(text[a]), int(item[a]), alignment_score(items.words[item[a]], near)
 
 
 def _search(docs: DataFrame, items: Items, least: float) -> DataFrame:
@@ -137,8 +139,9 @@ def _search(docs: DataFrame, items: Items, least: float) -> DataFrame:
         for batch in batches:
             for first, _, data, offsets in blocks(batch.column(1)):
                 best: dict[tuple[int, int], float] = {}
-                for text, item, similarity in _matches(own, *word_hashes(data, offsets, WORD_BREAKS)):
-                    if similarity >= least:
+                for text, item, score in _matches(own, *word_hashes(data, offsets, WORD_BREAKS)):
+                    similarity = score / len(own.words[item])
+                    if similarity >= least or score >= LEAST_PASSAGE:
                         best[text, item] = max(similarity, best.get((text, item), 0))
                 doc_ids = batch.column(0).take(pa.array([first + text for text, _ in best], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
@@ -156,7 +159,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_similari
 
     Takes ``doc_id`` and ``text`` of documents, ``item_id`` and ``text`` of the
     benchmark. Returns doc_id, item_id and similarity: the score of the item's
-    best alignment within the document over that of an exact copy. Words are runs
+    best alignment within the document over that of an exact copy. A long passage
+    of an item counts whatever its share of the item. Words are runs
     of letters and digits. Items with fewer than four words match nothing, as do
     null texts and items without an id. A larger benchmark is sought in several
     passes, so what a worker holds of it stays bounded.

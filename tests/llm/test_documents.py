@@ -152,6 +152,17 @@ def test_benchmark_passages_are_found_exact_and_edited(spark):
     assert contaminated_documents(docs, benchmark.where("false")).isEmpty()
 
 
+def test_long_passages_and_much_edited_copies_of_benchmark_items_are_found(spark):
+    pick = random.Random(9)
+    items = [prose(pick, 300, 10**6), prose(pick, 60, 10**6)]
+    quoted = " ".join(items[0].split()[80:230])
+    changed = " ".join(prose(pick, 1, 10**6) if n % 12 in (0, 2, 4, 10) else word for n, word in enumerate(items[1].split()))
+    short = " ".join(items[0].split()[:10])
+    docs = documents(spark, [f"{prose(pick, 50)} {text} {prose(pick, 50)}" for text in (quoted, changed, short)])
+    found = contaminated_documents(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1)}
+
+
 def test_alignment_equals_the_full_table():
     pick = np.random.default_rng(4)
     for _ in range(40):
