@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,16 @@ from sightline.llm.decontaminate import contaminated_documents
 from sightline.llm.exact_search import exact_top_k, usable_vector
 from sightline.llm.language_model import score_texts, train_language_model
 from sightline.llm.line_templates import drop_recurring_lines
+from sightline.llm.merkle import FIELDS, folded_root, merkle_manifest, proof_digest, row_digest
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.packing import pack_documents
 from sightline.llm.personal_data import find_personal_data
+from sightline.llm.simhash import near_fingerprints
 from sightline.llm.token_counts import count_tokens
 from sightline.llm.tokens import tokenizer_file
 from sightline.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from sightline.llm.warc import archived_pages
+from sightline.llm.whitening import fit_whitening, identity_error, whiten
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -91,3 +96,46 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    return near_fingerprints(_table(spark, tables_dir, "documents"), size=3, bits=3)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on up to 32 uncorrelated components, one row per component."""
+    rows = _table(spark, tables_dir, "embeddings").where(usable_vector(F.col("embedding")))
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = rows.select("vec_id", whole.alias("vector"))
+    model = fit_whitening(vectors, components=32)
+    shares = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    each = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests and proofs of every document, and which ones still fold to the root after some were tampered with.
+
+    One document in three, picked by its id, is presented with its text in lower case.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    fields = {name: F.col(name) for name in FIELDS}
+    tampered = fields | {"text": F.translate("text", ascii_uppercase, ascii_lowercase)}
+    changed = row_digest(*tampered.values())
+    leaves = docs.select(
+        "doc_id", "lang", row_digest(*fields.values()).alias("leaf"), F.when(_fold("doc_id", 3) == 0, changed).alias("changed")
+    )
+    folded = folded_root(F.coalesce("changed", "leaf"), F.col("proof"))
+    manifest = merkle_manifest(leaves, group="lang", key="doc_id")
+    return manifest.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root")
+    )
