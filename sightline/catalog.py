@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions.columns import utc_date
+from sightline.live_table import LiveTable
 from sightline.operators.counts import count_by
 from sightline.operators.joins import enrich, one_row_per_key
 from sightline.operators.ranking import flatten_ranked as flatten_lists
@@ -50,7 +51,7 @@ from sightline.streaming.dedup import dedup_within_window
 from sightline.streaming.enrich import enrich_stream
 from sightline.streaming.monitor import late_rows
 from sightline.streaming.replay import deliver, deliver_by_day
-from sightline.streaming.serving import read_serving
+from sightline.streaming.serving import merge_serving, read_serving
 from sightline.streaming.sinks import read_batches
 from sightline.streaming.source import read_feed_stream
 
@@ -301,12 +302,6 @@ def stream_scan(spark: SparkSession, tables: str) -> DataFrame:
     return _sink_to_end(decoded, work_dir(spark, "stream_scan"), "stream_scan")
 
 
-def _ingested(spark: SparkSession, tables: str, name: str) -> stream_job.StreamLayout:
-    layout = _layout(spark, name)
-    stream_job.run_to_end([stream_job.start_ingest(_feed_stream(spark, tables), layout, ONCE)])
-    return layout
-
-
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     refused = quarantined(decode_feed(_feed_stream(spark, tables)))
     return _sink_to_end(refused, work_dir(spark, "feed_quarantine"), "feed_quarantine")
@@ -327,7 +322,9 @@ def _streamed(spark: SparkSession, tables: str, name: str) -> stream_job.StreamL
 
 def stream_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Archive the raw and the joined events; returns the raw ones."""
-    layout = _streamed(spark, tables, "stream_archive")
+    layout = _layout(spark, "stream_archive")
+    joined = stream_job.start_joined_archive(_feed_stream(spark, tables), lambda: _locations(spark, tables), layout, trigger=ONCE)
+    stream_job.run_to_end([joined, stream_job.start_raw_archive(_feed_stream(spark, tables), layout, ONCE)])
     archived = archive.read_archive(spark, layout.raw_archive)
     return archived.select(*archive.RAW_COLUMNS)
 
@@ -337,12 +334,13 @@ def archive_compaction_job(spark: SparkSession, tables: str) -> DataFrame:
     layout = _layout(spark, "archive_compaction_job")
     for _ in deliver_by_day(_feed(spark, tables), layout.root):
         stream = read_feed_stream(spark, f"{layout.root}/log")
-        stream_job.run_to_end([stream_job.start_ingest(stream, layout, ONCE)])
+        stream_job.run_to_end([stream_job.start_raw_archive(stream, layout, ONCE)])
     return archive.compact_archive(spark, layout.raw_archive)
 
 
 def archive_replay(spark: SparkSession, tables: str) -> DataFrame:
-    layout = _ingested(spark, tables, "archive_replay")
+    layout = _layout(spark, "archive_replay")
+    stream_job.run_to_end([stream_job.start_raw_archive(_feed_stream(spark, tables), layout, ONCE)])
     return archive.replay_top_items(
         spark, layout.raw_archive, _locations(spark, tables), REPLAY_START, REPLAY_END, TOP_X
     )
@@ -377,6 +375,20 @@ def detection_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_serving(spark, _streamed(spark, tables, "detection_stream_job").serving)
 
 
+def serving_compaction_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The serving table merged after each publish day of the log: its rows, and its files before and after."""
+    layout = _layout(spark, "serving_compaction_job")
+    table, report = LiveTable(spark, layout.serving), []
+    for day in deliver_by_day(_feed(spark, tables), layout.root):
+        stream = read_feed_stream(spark, f"{layout.root}/log")
+        stream_job.run_to_end([stream_job.start_serving(stream, lambda: _locations(spark, tables), layout, trigger=ONCE)])
+        before = sum(map(len, table.file_sizes().values()))
+        merge_serving(table)
+        after = sum(map(len, table.file_sizes().values()))
+        report.append((day, read_serving(spark, layout.serving).count(), before, after))
+    return spark.createDataFrame(report, "publish_date date, served_rows bigint, files_before bigint, files_after bigint")
+
+
 def stream_top_items(spark: SparkSession, tables: str) -> DataFrame:
     serving = detection_stream_job(spark, tables)
     return ranking.rank_items(count_by(serving, [S.LOCATION, S.ITEM], S.COUNT), TOP_X).select(

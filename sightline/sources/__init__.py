@@ -1,7 +1,7 @@
 """Readers and writers: Parquet tables with column checks, and the detection log."""
 
 from sightline.sources.feed import FEED_FIELDS, decode_feed, quarantined, valid_messages
-from sightline.sources.parquet import write_parquet, write_sorted_within_files
+from sightline.sources.parquet import read_replaced, replace_parquet, write_parquet, write_sorted_within_files
 from sightline.sources.tables import (
     MissingColumnsError,
     read_checked,
@@ -22,6 +22,8 @@ __all__ = [
     "read_feed",
     "read_location_changes",
     "read_locations",
+    "read_replaced",
+    "replace_parquet",
     "table_path",
     "valid_messages",
     "write_parquet",

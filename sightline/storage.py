@@ -15,6 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: The file that Spark adds to a folder when all of its files are there.
+COMPLETE = "_SUCCESS"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -34,27 +38,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/sightline/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as Hadoop's own object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself has made."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     fs.delete(jpath, True)
 
 
-def any_path(spark: SparkSession, pattern: str) -> bool:
-    """Whether some path matches a Hadoop glob pattern."""
-    fs, jpath = _hadoop_fs(spark, pattern)
-    return bool(fs.globStatus(jpath))
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a Hadoop glob pattern that Spark has finished writing, by name."""
+    fs, jpath = hadoop_fs(spark, f"{pattern}/{COMPLETE}")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(jpath) or [])
 
 
 def publish_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
@@ -74,7 +79,7 @@ def publish_version(df: DataFrame, root: str, partition_by: Sequence[str] = ())
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete version under ``root``, or None."""
-    fs, jpath = _hadoop_fs(spark, root)
+    fs, jpath = hadoop_fs(spark, root)
     if not fs.exists(jpath):
         return None
     best = None
@@ -82,7 +87,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith("version=")):
             continue
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMPLETE)
         if not fs.exists(marker):
             continue
         number = int(name.split("=", 1)[1])

@@ -14,7 +14,7 @@ from sightline.functions.columns import utc_date
 from sightline.plans import dimension, reports
 from sightline.plans.job import main, parse_args, run_top_items_job
 from sightline.sources.feed import decode_feed, quarantined, valid_messages
-from sightline.sources.parquet import write_parquet, write_sorted_within_files
+from sightline.sources.parquet import read_replaced, replace_parquet, write_parquet, write_sorted_within_files
 from sightline.sources.tables import MissingColumnsError, read_detections
 from sightline.storage import latest_version, publish_version, read_published
 from tests.helpers import detections, locations, sightings, sorted_rows
@@ -44,6 +44,30 @@ def test_job_replaces_its_output_only_when_it_succeeds(spark, scratch):
     assert sorted(os.listdir(scratch)) == ["a", "b", "broken", "ranking"]
 
 
+@pytest.mark.parametrize("failing", ["write_parquet", "remove_folder"])
+def test_a_result_stays_readable_whatever_step_fails(spark, scratch, monkeypatch, failing):
+    from sightline.sources import parquet
+
+    path, old, new = f"{scratch}/result", locations(spark, [1]), locations(spark, [2, 3])
+    replace_parquet(old, path)
+    real = getattr(parquet, failing)
+
+    def interrupted(*arguments):
+        if failing == "write_parquet":  # the old files are gone, the new ones not yet there
+            real(arguments[0], path)
+            os.remove(f"{path}/_SUCCESS")
+            os.remove(glob.glob(f"{path}/*.parquet")[0])
+        raise OSError("storage unavailable")
+
+    monkeypatch.setattr(parquet, failing, interrupted)
+    with pytest.raises(OSError):
+        replace_parquet(new, path)
+    assert sorted_rows(read_replaced(spark, path)) == sorted_rows(new)
+    monkeypatch.undo()
+    replace_parquet(old, path)
+    assert sorted_rows(read_replaced(spark, path)) == sorted_rows(spark.read.parquet(path)) == sorted_rows(old)
+
+
 def test_a_change_of_unknown_type_leaves_the_location_as_it_was(spark):
     changes = spark.createDataFrame(
         [(1, 5, "new name", "upsert", 10), (2, 5, "ignored", "rename", 20), (3, 6, None, "merge", 30)],
