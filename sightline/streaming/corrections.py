@@ -1,162 +1,102 @@
 """Earliest-copy count corrections on a stream.
 
-Each detection id counts once, for the location and item of its earliest
-copy (smallest time; ties by location, item, camera; nulls last). When a
-copy arrives that is earlier than the one counted, the stream emits ``-1``
-for the old (location, item) and ``+1`` for the new one. The changelog is
-appended to a table; summing it per (location, item) gives the counts.
-
-Spark has no built-in arg-min state that emits retractions, so this is the
-one Python stateful function in the package (``applyInPandasWithState``).
-State is keyed by a hash bucket of the detection id, not by the id: one call
-per bucket and micro-batch handles all of the bucket's ids at once with
-pandas, instead of one Python call per id. A bucket's state holds the best
-copy of each of its ids still inside the retry window; ids whose best copy was
-seen (event time, or publish time if earlier) more than the window before the
-watermark are dropped.
+Each detection id counts once, for the location and item of its earliest copy
+(smallest time; ties by location, item, camera; nulls last). When a copy arrives
+that is earlier than the one counted, the changelog gets ``-1`` for the old
+(location, item) and ``+1`` for the new one. Summing it gives the counts.
+
+The changelog is its own state: the copy that an id counts with is its earliest
+``+1`` row. A micro-batch joins its ids with the batches written within the retry
+window and writes the ids that it changes, nothing else. Its result depends on
+earlier batches only, so a batch that is run again writes the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sightline import schemas as S
+from sightline.plans.top_items import earliest_detections
 from sightline.sources.feed import watermark_time
-from sightline.streaming.dedup import DEFAULT_DELAY, interval_seconds
+from sightline.streaming.sinks import BATCH_ID, FIRST_RUN, RUN, batch_path, read_batches, write_batch
 
 DELTA = "delta"
-DEFAULT_BUCKETS = 256
-_BUCKET = "_bucket"
-_SEEN = "_seen_at"
-_SEEN_MS = "_seen_ms"
+SEEN = "seen_at"
 
 CHANGELOG_SCHEMA = T.StructType(
     [
         T.StructField(S.DETECTION, T.LongType()),
         T.StructField(S.LOCATION, T.LongType()),
         T.StructField(S.ITEM, T.StringType()),
+        T.StructField(S.CAMERA, T.LongType()),
+        T.StructField(S.DETECTED_AT, T.LongType()),
+        T.StructField(SEEN, T.TimestampType()),
         T.StructField(DELTA, T.LongType()),
     ]
 )
+_COPY = [name for name in CHANGELOG_SCHEMA.fieldNames() if name != DELTA]
 
-# Per bucket: parallel arrays of the best copy of each id still in the window.
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("ids", T.ArrayType(T.LongType())),
-        T.StructField("times", T.ArrayType(T.LongType())),
-        T.StructField("locations", T.ArrayType(T.LongType())),
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("cameras", T.ArrayType(T.LongType())),
-        T.StructField("seen_ms", T.ArrayType(T.LongType())),
-    ]
-)
 
+def _rank(copy: Column) -> Column:
+    """What decides between two copies of an id; nulls come last."""
+    parts = (copy[name] for name in (S.DETECTED_AT, S.LOCATION, S.ITEM, S.CAMERA))
+    return F.struct(*(part for value in parts for part in (value.isNull(), value)))
 
-def _changelog_function(delay_ms: int):
-    """The per-bucket state function, self-contained so workers need only pandas."""
-    fields = ["id", "t", "loc", "item", "cam", "seen"]
-    order = ["id", "t", "loc", "item", "cam", "src"]
-    out_columns = [S.DETECTION, S.LOCATION, S.ITEM, DELTA]
-    in_columns = [S.DETECTION, S.DETECTED_AT, S.LOCATION, S.ITEM, S.CAMERA, _SEEN_MS]
-
-    def frame(columns: dict) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "id": pd.array(columns["id"], dtype="Int64"),
-                "t": pd.array(columns["t"], dtype="Int64"),
-                "loc": pd.array(columns["loc"], dtype="Int64"),
-                "item": pd.array(columns["item"], dtype=object),
-                "cam": pd.array(columns["cam"], dtype="Int64"),
-                "seen": pd.array(columns["seen"], dtype="Int64"),
-            }
-        )
-
-    def best_per_id(candidates: pd.DataFrame) -> pd.DataFrame:
-        # Best copy per id; on an exact tie the stored copy (src 0) stays.
-        ranked = candidates.sort_values(order, na_position="last", kind="mergesort")
-        return ranked.drop_duplicates("id", keep="first")
-
-    def corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            ids, times, locations, items, cameras, seen = state.get
-            counted = frame({"id": ids, "t": times, "loc": locations, "item": items, "cam": cameras, "seen": seen})
-        else:
-            counted = frame({name: [] for name in fields})
-
-        # Fold each Arrow chunk into the best new copy per id, so memory holds
-        # one row per id of the bucket however many copies an id has.
-        arrived = None
-        for pdf in batches:
-            if len(pdf):
-                chunk = frame(dict(zip(fields, (pdf[c].tolist() for c in in_columns)))).assign(src=1)
-                arrived = best_per_id(chunk if arrived is None else pd.concat([arrived, chunk], ignore_index=True))
-        changes = pd.DataFrame(columns=out_columns)
-        if arrived is not None:
-            best = best_per_id(pd.concat([counted.assign(src=0), arrived], ignore_index=True))
-            won = best[best["src"] == 1]
-            if len(won):
-                lost = counted[counted["id"].isin(won["id"])]
-                retract = lost[["id", "loc", "item"]].assign(delta=-1)
-                count = won[["id", "loc", "item"]].assign(delta=1)
-                changes = pd.concat([retract, count], ignore_index=True)
-                changes.columns = out_columns
-            counted = best[fields]
-        watermark = state.getCurrentWatermarkMs()
-        counted = counted[counted["seen"].astype("int64") + delay_ms > watermark]
-        if len(counted):
-            state.update(
-                (
-                    counted["id"].astype("int64").tolist(),
-                    counted["t"].astype("int64").tolist(),
-                    [None if pd.isna(v) else int(v) for v in counted["loc"]],
-                    [None if v is None or v is pd.NA else v for v in counted["item"]],
-                    [None if pd.isna(v) else int(v) for v in counted["cam"]],
-                    counted["seen"].astype("int64").tolist(),
-                )
-            )
-            oldest = int(counted["seen"].min()) + delay_ms
-            state.setTimeoutTimestamp(max(oldest, watermark + 1))
-        elif state.exists:
-            state.remove()
-        if len(changes):
-            yield changes.astype({out_columns[0]: "int64", out_columns[1]: "Int64", out_columns[3]: "int64"})
-
-    return corrections
-
-
-def earliest_changelog(
-    messages: DataFrame, delay: str = DEFAULT_DELAY, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """+1/-1 rows per detection id as earlier copies arrive (append mode).
-
-    ``buckets`` sets how many state groups the ids are hashed into; each
-    holds about (ids in the window / buckets) entries.
+
+def corrections(messages: DataFrame, counted: DataFrame) -> DataFrame:
+    """Changelog rows for new ``messages``, given the ``+1`` rows ``counted`` so far.
+
+    A new copy is remembered as long as the one it replaces, so the copy that
+    an id counts with is never forgotten before an earlier entry of that id.
     """
-    if buckets < 1:
-        raise ValueError(f"buckets must be at least 1, got {buckets}")
-    function = _changelog_function(interval_seconds(delay) * 1000)
-    return (
-        messages.select(
-            S.DETECTION, S.LOCATION, S.ITEM, S.CAMERA, S.DETECTED_AT,
-            watermark_time().alias(_SEEN), F.unix_millis(watermark_time()).alias(_SEEN_MS),
-        )
-        .withColumn(_BUCKET, F.pmod(F.xxhash64(S.DETECTION), F.lit(buckets)))
-        .withWatermark(_SEEN, delay)
-        .groupBy(_BUCKET)
-        .applyInPandasWithState(
-            function,
-            outputStructType=CHANGELOG_SCHEMA,
-            stateStructType=_STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    new = earliest_detections(messages.withColumn(SEEN, watermark_time()).select(*_COPY))
+    old = earliest_detections(counted.select(*_COPY))
+    pairs = new.select(S.DETECTION, F.struct(*_COPY).alias("new")).join(
+        old.select(S.DETECTION, F.struct(*_COPY).alias("old")), S.DETECTION, "left"
     )
+    changed = pairs.where(F.col("old").isNull() | (_rank(F.col("new")) < _rank(F.col("old"))))
+    seen = F.greatest(F.col("new")[SEEN], F.col("old")[SEEN])
+    added = F.col("new").withField(SEEN, seen).withField(DELTA, F.lit(1).cast("long"))
+    taken_back = F.col("old").withField(DELTA, F.lit(-1).cast("long"))
+    return changed.select(F.inline(F.filter(F.array(added, taken_back), lambda entry: entry.isNotNull())))
+
+
+class Changelog:
+    """Writes the corrections of one stream; ids are recognised for at least ``delay_seconds``."""
+
+    def __init__(self, root: str, delay_seconds: int, run: str = FIRST_RUN):
+        self.root = root
+        self.run = run
+        self.delay = dt.timedelta(seconds=delay_seconds)
+        self._newest: dict[int, dt.datetime] | None = None
+
+    def _newest_of(self, rows: DataFrame) -> dict[int, dt.datetime]:
+        """The latest time seen in each batch that holds rows."""
+        return dict(rows.groupBy(BATCH_ID).agg(F.max(SEEN)).collect())
+
+    def _counted(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """``+1`` rows of earlier batches that reach into the retry window."""
+        if self._newest is None:
+            stored = read_batches(spark, self.root, CHANGELOG_SCHEMA, with_batch_id=True)
+            self._newest = self._newest_of(stored.where((F.col(RUN) == self.run) & (F.col(BATCH_ID) < batch_id)))
+        # the watermark is one delay behind the newest time, and ids stay for another one
+        if not self._newest:
+            return spark.createDataFrame([], CHANGELOG_SCHEMA)
+        start = max(self._newest.values()) - 2 * self.delay
+        self._newest = {batch: newest for batch, newest in self._newest.items() if newest >= start}
+        paths = [batch_path(self.root, batch, self.run) for batch in sorted(self._newest)]
+        return spark.read.schema(CHANGELOG_SCHEMA).parquet(*paths).where(F.col(DELTA) == 1)
+
+    def write(self, messages: DataFrame, batch_id: int) -> None:
+        """Write the corrections that one micro-batch of valid messages causes."""
+        spark = messages.sparkSession
+        write_batch(corrections(messages, self._counted(spark, batch_id)), self.root, batch_id, run=self.run)
+        written = spark.read.schema(CHANGELOG_SCHEMA).parquet(batch_path(self.root, batch_id, self.run))
+        self._newest |= self._newest_of(written.where(F.col(SEEN).isNotNull()).withColumn(BATCH_ID, F.lit(batch_id)))
 
 
 def corrected_counts(changelog: DataFrame) -> DataFrame:
