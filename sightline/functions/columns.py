@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400
 # The first and last second of the years 1 to 9999.
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
-# The seconds around 1970 that 64-bit nanoseconds can hold.
-NANOSECOND_RANGE = 9_223_372_036
 
 
 def _col(c: str | Column) -> Column:
@@ -29,10 +27,10 @@ def descending(*cols: str | Column) -> list[Column]:
 def epoch_seconds_to_time(seconds: str | Column) -> Column:
     """An instant (``TimestampType``) from integer epoch seconds.
 
-    Null outside the years 1678 to 2261, as for milliseconds sent as seconds.
+    Null outside the years 1 to 9999, as for milliseconds sent as seconds.
     """
     s = _col(seconds)
-    return F.when(s.between(-NANOSECOND_RANGE, NANOSECOND_RANGE), F.timestamp_seconds(s))
+    return F.when(s.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(s))
 
 
 def utc_date(seconds: str | Column) -> Column:

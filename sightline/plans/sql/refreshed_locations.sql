@@ -2,7 +2,7 @@
 WITH changes AS (
   SELECT DISTINCT ON (change_id) * FROM location_changes
 ), last_change AS (
-  SELECT geographical_location_oid, geographical_location, lower(trim(change_type)) AS kind
+  SELECT geographical_location_oid, geographical_location, lower(change_type) AS kind
   FROM changes
   QUALIFY row_number() OVER (
     PARTITION BY geographical_location_oid ORDER BY changed_at DESC, change_id DESC) = 1

@@ -13,8 +13,6 @@ earlier batches only, so a batch that is run again writes the same rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,12 +69,12 @@ class Changelog:
     def __init__(self, root: str, delay_seconds: int, run: str = FIRST_RUN):
         self.root = root
         self.run = run
-        self.delay = dt.timedelta(seconds=delay_seconds)
-        self._newest: dict[int, dt.datetime] | None = None
+        self.delay_us = int(delay_seconds) * 1_000_000
+        self._newest: dict[int, int] | None = None
 
-    def _newest_of(self, rows: DataFrame) -> dict[int, dt.datetime]:
-        """The latest time seen in each batch that holds rows."""
-        return dict(rows.groupBy(BATCH_ID).agg(F.max(SEEN)).collect())
+    def _newest_of(self, rows: DataFrame) -> dict[int, int]:
+        """The latest time seen in each batch that holds rows, in epoch microseconds."""
+        return dict(rows.groupBy(BATCH_ID).agg(F.max(F.unix_micros(SEEN))).collect())
 
     def _counted(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """``+1`` rows of earlier batches that reach into the retry window."""
@@ -86,7 +84,7 @@ class Changelog:
         # the watermark is one delay behind the newest time, and ids stay for another one
         if not self._newest:
             return spark.createDataFrame([], CHANGELOG_SCHEMA)
-        start = max(self._newest.values()) - 2 * self.delay
+        start = max(self._newest.values()) - 2 * self.delay_us
         self._newest = {batch: newest for batch, newest in self._newest.items() if newest >= start}
         paths = [batch_path(self.root, batch, self.run) for batch in sorted(self._newest)]
         return spark.read.schema(CHANGELOG_SCHEMA).parquet(*paths).where(F.col(DELTA) == 1)
@@ -96,7 +94,7 @@ class Changelog:
         spark = messages.sparkSession
         write_batch(corrections(messages, self._counted(spark, batch_id)), self.root, batch_id, run=self.run)
         written = spark.read.schema(CHANGELOG_SCHEMA).parquet(batch_path(self.root, batch_id, self.run))
-        self._newest |= self._newest_of(written.where(F.col(SEEN).isNotNull()).withColumn(BATCH_ID, F.lit(batch_id)))
+        self._newest |= self._newest_of(written.withColumn(BATCH_ID, F.lit(batch_id)))
 
 
 def corrected_counts(changelog: DataFrame) -> DataFrame:
