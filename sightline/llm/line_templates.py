@@ -1,9 +1,14 @@
 """Dropping boilerplate lines: a fixed-depth tree of line templates.
 
 A line's place in the tree is given by its number of tokens, then by its leading
-tokens, where a token with a digit counts as a variable field. Lines in one place
-share a template if they also agree in at least half of the tokens that follow.
-Everything here is DataFrame functions.
+tokens, where a token with a digit is a variable field. Lines in one place share
+a template if the rest agrees too, but for a field of one or two tokens, such as
+a name, after the leading tokens or at the end.
+
+A template recurs if two documents have it that are no copies of each other.
+Documents are compared by marks, a few hashes of word pairs per line, so texts
+are read once and only joined with the lines to drop. Everything here is
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,8 +20,9 @@ from pyspark.sql import functions as F
 
 from sightline.llm.tables import require, stored
 
-LEADING_TOKENS = 8
-LEAST_TOKENS = 3
+LEADING_TOKENS = 4
+#: Word pairs by which a line is compared.
+MARKS = 16
 
 
 def token_count(line: Column) -> Column:
@@ -24,14 +30,14 @@ def token_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def masked(text: Column) -> Column:
-    """The text with a variable field for each token that has a digit."""
-    return F.regexp_replace(text, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
+def masked(line: Column) -> Column:
+    """The line with a variable field for each token that has a digit."""
+    return F.when(line.rlike(r"\d"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")).otherwise(line)
 
 
-def fields(text: Column) -> Column:
-    """Number of variable fields in a masked text."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("<*>"), F.lit("")))) / 3
+def fields(line: Column) -> Column:
+    """Number of variable fields in a masked line."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit("<*>"), F.lit("")))) / 3
 
 
 def _bound(value: Column, function: Callable[[Column], Column]) -> Column:
@@ -39,66 +45,76 @@ def _bound(value: Column, function: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), function), F.lit(0))
 
 
-def templates(line: Column, depth: int = LEADING_TOKENS) -> Column:
-    """What a line must share with another to have its template: hashes of its leaf and tokens.
+def templates(line: Column) -> Column:
+    """Hashes of a masked line, one per way of having the template of another line.
 
-    Up to ``depth`` tokens it is the whole masked line. Of a longer line either half
-    of the tokens after the leading ones may differ, such as a name. What is shared
-    must have words, not variable fields, for at least half of the line's tokens;
-    rows of numbers thus have no template.
+    Up to six tokens must agree as a whole. Of a longer line one token, and from
+    fourteen on two, may differ, either after the leading ones or at the end.
+    Lines without letters and rows of numbers have no template.
     """
 
-    def keys(whole: Column, count: Column) -> Column:
-        leading = F.substring_index(whole, " ", depth)
-        middle = F.greatest(F.lit(depth), F.floor((count + depth) / 2).cast("int"))
-        first = F.call_function("substring_index", whole, F.lit(" "), middle)
-        last = F.concat_ws(" ", leading, F.call_function("substring_index", whole, F.lit(" "), middle - count))
-        shared = F.when(count > depth, F.array(first, last)).otherwise(F.array(whole))
-        worded = F.filter(shared, lambda part: 2 * (token_count(part) - fields(part)) >= count)
-        return F.transform(worded, lambda part: F.xxhash64(count, part == first, part))
+    def keys(count: Column) -> Column:
+        free = F.when(count < 14, 1).otherwise(2)
+        start = F.call_function("substring_index", line, F.lit(" "), count - free)
+        end = F.call_function("substring_index", line, F.lit(" "), LEADING_TOKENS + free - count)
+        around = F.concat_ws(" ", F.substring_index(line, " ", LEADING_TOKENS), end)
+        any_of = F.array(F.xxhash64(count, F.lit("start"), start), F.xxhash64(count, F.lit("around"), around))
+        found = F.when(count < 7, F.array(F.xxhash64(count, line))).otherwise(any_of)
+        worded = (2 * (count - fields(line)) >= count) & line.rlike(r"\p{L}")
+        return F.when(worded, found).otherwise(F.array().cast("array<bigint>"))
 
-    return _bound(F.struct(masked(line).alias("whole"), token_count(line).alias("count")), lambda of: keys(of["whole"], of["count"]))
+    return _bound(token_count(line), keys)
 
 
-def _own_words(lines: Column, others: Column) -> Column:
-    """Hashes of the word pairs in those ``lines`` that are not among ``others``."""
-    own = F.array_remove(F.split(F.array_join(F.array_except(lines, others), " "), " "), "")
-    return _bound(own, lambda words: F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))))
+def marks(line: Column, template: Column) -> Column:
+    """Up to ``MARKS`` of a masked line's word pairs: the pair's hash above that of the line's template."""
 
+    def least(words: Column) -> Column:
+        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+        return F.slice(F.sort_array(F.array_distinct(pairs)), 1, MARKS)
 
-def differing_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those ``pairs`` of texts (content, longest: hashes) that are no copies of each other.
+    def marked(own: Column) -> Column:
+        return F.transform(_bound(F.split(line, " "), least), lambda pair: F.shiftleft(pair, 32).bitwiseOR(own))
 
-    Lines that both texts hold, but for their numbers, say nothing. Of the rest of
-    the first text, a copy has at least half its word pairs in the rest of the
-    second, so edited and shortened copies count as copies.
+    return _bound(F.coalesce(template, F.xxhash64(line)).bitwiseAND(F.lit(0xFFFFFFFF)), marked)
+
+
+def differ(first: Column, second: Column) -> Column:
+    """Whether two texts, given by their marks, are no copies of each other.
+
+    Lines of templates that both hold say nothing. Of the rest of the first text, an edited
+    or shortened copy has at least a quarter of its word pairs in the rest of
+    the second.
     """
-    wanted = pairs.select("content").union(pairs.select(F.col("longest").alias("content"))).distinct()
-    texts = docs.select(F.xxhash64("text").alias("content"), "text").join(wanted, "content", "left_semi").dropDuplicates(["content"])
-    texts = stored(texts.select("content", F.split(masked(F.col("text")), "\n").alias("lines")), "compared-texts")
-    longest = texts.select(F.col("content").alias("longest"), F.col("lines").alias("others"))
-    both = pairs.join(texts, "content").join(longest, "longest")
-    own = F.struct(_own_words(F.col("lines"), F.col("others")).alias("a"), _own_words(F.col("others"), F.col("lines")).alias("b"))
-    differs = _bound(own, lambda of: 2 * F.size(F.array_intersect(of["a"], of["b"])) < F.size(of["a"]))
-    return both.where(differs).select("content", "longest")
-
-
-def recurring_templates(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Templates found in at least two documents that are otherwise different.
-
-    ``lines`` has doc, content and template (hashes of the doc_id, its text and a
-    line) and size, the text's length. Each text with a template is compared with
-    the longest one that has it. Copies, however many, thus count as one document:
-    their lines are no boilerplate, and removing them is left to document
-    deduplication.
+
+    def pairs(lines: Column) -> Column:
+        return F.array_distinct(F.transform(lines, lambda mark: F.shiftrightunsigned(mark, 32)))
+
+    own = F.struct(pairs(F.array_except(first, second)).alias("a"), pairs(F.array_except(second, first)).alias("b"))
+    return _bound(own, lambda of: 4 * F.size(F.array_intersect(of["a"], of["b"])) < F.size(of["a"]))
+
+
+def recurring_templates(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Templates found in at least two texts that are otherwise different.
+
+    ``lines`` has content (a text's hash), size (its length) and template;
+    ``texts`` has content and marks. Each text with a template is compared with
+    the longest one that has it. Copies, however many, thus count as one
+    document: their lines are no boilerplate, and removing them is left to
+    document deduplication.
     """
     shared = lines.groupBy("template").agg(
-        (F.min("doc") < F.max("doc")).alias("recurs"), F.max(F.struct("size", "content"))["content"].alias("longest")
+        (F.min("content") < F.max("content")).alias("recurs"), F.max(F.struct("size", "content"))["content"].alias("longest")
     )
     places = lines.join(shared.where("recurs"), "template").where("content != longest")
     places = stored(places.select("template", "content", "longest").distinct(), "shared-lines")
-    differing = differing_pairs(places.select("content", "longest").distinct(), docs)
-    return places.join(differing, ["content", "longest"]).select("template").distinct()
+    pairs = places.select("content", "longest").distinct()
+    wanted = pairs.select("content").union(pairs.select(F.col("longest").alias("content"))).distinct()
+    known = texts.select("content", "marks").join(wanted, "content", "left_semi").groupBy("content").agg(F.first("marks").alias("marks"))
+    known = stored(known, "compared-texts")
+    longest = known.select(F.col("content").alias("longest"), F.col("marks").alias("others"))
+    differing = pairs.join(known, "content").join(longest, "longest").where(differ(F.col("marks"), F.col("others")))
+    return places.join(differing.select("content", "longest"), ["content", "longest"]).select("template").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -106,38 +122,32 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text`` and returns every row with all its columns,
     ``text`` without its recurring lines, and ``dropped_lines``, their number. A
-    text left without lines becomes empty; null texts stay null. Lines of fewer
-    than three tokens are never dropped. Rows that share a doc_id, or a null
-    one, count as one document.
+    text left without lines becomes empty; null texts stay null. Lines without
+    letters are never dropped. Rows that repeat a doc_id, or have none, are
+    documents of their own; rows with equal texts count as one.
     """
     require(docs, "doc_id", "text")
-    each = docs.select(
-        "doc_id",
-        F.xxhash64("doc_id").alias("doc"),
-        F.xxhash64("text").alias("content"),
-        F.octet_length("text").alias("size"),
-        F.explode(F.split("text", "\n")).alias("line"),
-    )
-    lines = stored(
-        each.where(token_count(F.col("line")) >= LEAST_TOKENS).select(
-            "doc_id", "doc", "content", "size", F.explode(templates(F.col("line"))).alias("template")
-        ),
-        "line-templates",
+
+    def described(line: Column) -> Column:
+        return _bound(templates(line), lambda found: F.struct(found.alias("templates"), marks(line, F.get(found, F.lit(0))).alias("marks")))
+
+    each = F.transform(F.split("text", "\n"), lambda line: _bound(masked(line), described))
+    texts = docs.where("text is not null").select(
+        F.xxhash64("doc_id").alias("doc"), F.xxhash64("text").alias("content"), F.octet_length("text").alias("size"), each.alias("lines")
     )
-    recurring = recurring_templates(lines, docs)
-    found = lines.select("doc_id", "template").join(recurring, "template")
-    unwanted = found.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("template").alias("unwanted"))
-    joined = docs.join(unwanted, docs["doc_id"].eqNullSafe(unwanted["of_doc"]), "left")
-
-    def wanted(line: Column) -> Column:
-        return (token_count(line) < LEAST_TOKENS) | ~F.arrays_overlap("unwanted", templates(line))
-
-    before = F.split(docs["text"], "\n")
-    kept = F.when(F.col("unwanted").isNull(), before).otherwise(F.filter(before, wanted))
-    others = [docs[c] for c in docs.columns if c not in ("text", "dropped_lines")]
-    result = joined.select(*others, kept.alias("text"), (F.size(before) - F.size(kept)).alias("dropped_lines"))
-    columns = [c for c in docs.columns if c != "dropped_lines"]
-    return result.select(
-        *(F.array_join("text", "\n").alias("text") if c == "text" else c for c in columns),
-        F.coalesce("dropped_lines", F.lit(0)).alias("dropped_lines"),
+    texts = stored(texts.select("doc", "content", "size", "lines.templates", F.flatten("lines.marks").alias("marks")), "line-templates")
+    lines = texts.select("content", "size", F.posexplode("templates").alias("place", "each")).select(
+        "content", "size", "place", F.explode("each").alias("template")
     )
+    recurring = recurring_templates(lines, texts)
+    dropped = lines.join(recurring, "template").groupBy("content").agg(F.collect_set("place").alias("places"))
+    # one row per document, so that a text with very many copies is not joined in one task
+    dropped = texts.select("doc", "content").distinct().join(dropped, "content")
+
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "dropped_lines")).alias("row"))
+    keyed = rows.withColumn("doc", F.xxhash64("row.doc_id")).withColumn("content", F.xxhash64("row.text"))
+    joined = keyed.join(dropped, ["doc", "content"], "left")
+    kept = F.filter(F.split("row.text", "\n"), lambda line, place: ~F.array_contains("places", place))
+    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "dropped_lines"]
+    return joined.select(*columns, F.coalesce(F.size("places"), F.lit(0)).alias("dropped_lines"))

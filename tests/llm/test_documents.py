@@ -214,6 +214,16 @@ def test_only_lines_alike_as_a_whole_share_a_template(spark):
     assert [r.text for r in rows] == [t.rsplit("\n", 1)[0] for t in texts]
 
 
+def test_short_lines_go_and_lines_with_words_of_their_own_stay(spark):
+    pick = random.Random(9)
+    opening = prose(pick, 24)
+    texts = [f"{prose(pick, 20)}\nRead more\n{opening} {prose(pick, 16)}" for _ in range(12)]
+    docs = documents(spark, texts).selectExpr("*", "1 as unwanted", "2 as places", "3 as content", "4 as dropped_lines")
+    rows = drop_recurring_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [t.replace("Read more\n", "") for t in texts]
+    assert {(r.unwanted, r.places, r.content, r.dropped_lines) for r in rows} == {(1, 2, 3, 1)}
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(ValueError, match="text"):
         near_duplicates(spark.range(3).withColumnRenamed("id", "doc_id"))
