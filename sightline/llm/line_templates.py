@@ -22,7 +22,7 @@ from sightline.llm.tables import require, stored
 
 LEADING_TOKENS = 4
 #: Word pairs by which a line is compared.
-MARKS = 16
+MARKS = 8
 
 
 def token_count(line: Column) -> Column:
@@ -94,27 +94,35 @@ def differ(first: Column, second: Column) -> Column:
     return _bound(own, lambda of: 4 * F.size(F.array_intersect(of["a"], of["b"])) < F.size(of["a"]))
 
 
+def differing_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those ``pairs`` of texts (content, longest: hashes) that are no copies of each other."""
+    pairs = pairs.select("content", "longest").distinct()
+    wanted = pairs.select("content").union(pairs.select(F.col("longest").alias("content"))).distinct()
+    known = texts.select("content", "marks").join(wanted, "content", "left_semi").groupBy("content").agg(F.first("marks").alias("marks"))
+    longest = known.select(F.col("content").alias("longest"), F.col("marks").alias("others"))
+    both = pairs.join(known, "content").join(longest, "longest")
+    return stored(both.where(differ(F.col("marks"), F.col("others"))).select("content", "longest"), "differing-texts")
+
+
 def recurring_templates(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Templates found in at least two texts that are otherwise different.
 
     ``lines`` has content (a text's hash), size (its length) and template;
-    ``texts`` has content and marks. Each text with a template is compared with
-    the longest one that has it. Copies, however many, thus count as one
-    document: their lines are no boilerplate, and removing them is left to
-    document deduplication.
+    ``texts`` has content and marks. The longest text with a template is compared
+    with one other, which settles most templates, and where those two are copies,
+    with all others. Copies, however many, thus count as one document: their
+    lines are no boilerplate, and removing them is left to document deduplication.
     """
-    shared = lines.groupBy("template").agg(
-        (F.min("content") < F.max("content")).alias("recurs"), F.max(F.struct("size", "content"))["content"].alias("longest")
-    )
-    places = lines.join(shared.where("recurs"), "template").where("content != longest")
-    places = stored(places.select("template", "content", "longest").distinct(), "shared-lines")
-    pairs = places.select("content", "longest").distinct()
-    wanted = pairs.select("content").union(pairs.select(F.col("longest").alias("content"))).distinct()
-    known = texts.select("content", "marks").join(wanted, "content", "left_semi").groupBy("content").agg(F.first("marks").alias("marks"))
-    known = stored(known, "compared-texts")
-    longest = known.select(F.col("content").alias("longest"), F.col("marks").alias("others"))
-    differing = pairs.join(known, "content").join(longest, "longest").where(differ(F.col("marks"), F.col("others")))
-    return places.join(differing.select("content", "longest"), ["content", "longest"]).select("template").distinct()
+    longest = F.max(F.struct("size", "content"))["content"].alias("longest")
+    shared = lines.groupBy("template").agg(F.min("content").alias("least"), F.max("content").alias("most"), longest).where("least < most")
+    other = F.when(F.col("least") == F.col("longest"), F.col("most")).otherwise(F.col("least"))
+    shared = stored(shared.select("template", other.alias("content"), "longest"), "shared-templates")
+    pair = ["content", "longest"]
+    settled = shared.join(differing_pairs(shared, texts), pair).select("template")
+    open_ones = shared.join(settled, "template", "left_anti").withColumnRenamed("content", "compared")
+    places = lines.join(open_ones, "template").where("content != longest and content != compared")
+    places = stored(places.select("template", *pair).distinct(), "shared-lines")
+    return settled.union(places.join(differing_pairs(places, texts), pair).select("template").distinct())
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
