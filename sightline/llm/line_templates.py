@@ -25,11 +25,6 @@ LEADING_TOKENS = 4
 MARKS = 8
 
 
-def token_count(line: Column) -> Column:
-    """Number of tokens, which single spaces part."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-
-
 def masked(line: Column) -> Column:
     """The line with a variable field for each token that has a digit."""
     return F.when(line.rlike(r"\d"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")).otherwise(line)
@@ -37,7 +32,8 @@ def masked(line: Column) -> Column:
 
 def fields(line: Column) -> Column:
     """Number of variable fields in a masked line."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit("<*>"), F.lit("")))) / 3
+    without = F.octet_length(F.replace(line, F.lit("<*>"), F.lit("")))
+    return F.when(F.contains(line, F.lit("<*>")), (F.octet_length(line) - without) / 3).otherwise(0)
 
 
 def _bound(value: Column, function: Callable[[Column], Column]) -> Column:
@@ -45,38 +41,42 @@ def _bound(value: Column, function: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), function), F.lit(0))
 
 
-def templates(line: Column) -> Column:
-    """Hashes of a masked line, one per way of having the template of another line.
+def templates(line: Column, count: Column) -> Column:
+    """Hashes of a masked line of ``count`` tokens, one per way of having the template of another line.
 
     Up to six tokens must agree as a whole. Of a longer line one token, and from
     fourteen on two, may differ, either after the leading ones or at the end.
     Lines without letters and rows of numbers have no template.
     """
 
-    def keys(count: Column) -> Column:
-        free = F.when(count < 14, 1).otherwise(2)
-        start = F.call_function("substring_index", line, F.lit(" "), count - free)
-        end = F.call_function("substring_index", line, F.lit(" "), LEADING_TOKENS + free - count)
-        around = F.concat_ws(" ", F.substring_index(line, " ", LEADING_TOKENS), end)
-        any_of = F.array(F.xxhash64(count, F.lit("start"), start), F.xxhash64(count, F.lit("around"), around))
-        found = F.when(count < 7, F.array(F.xxhash64(count, line))).otherwise(any_of)
-        worded = (2 * (count - fields(line)) >= count) & line.rlike(r"\p{L}")
-        return F.when(worded, found).otherwise(F.array().cast("array<bigint>"))
-
-    return _bound(token_count(line), keys)
+    free = F.when(count < 14, 1).otherwise(2)
+    start = F.call_function("substring_index", line, F.lit(" "), count - free)
+    end = F.call_function("substring_index", line, F.lit(" "), LEADING_TOKENS + free - count)
+    around = F.concat_ws(" ", F.substring_index(line, " ", LEADING_TOKENS), end)
+    any_of = F.array(F.xxhash64(count, F.lit("start"), start), F.xxhash64(count, F.lit("around"), around))
+    found = F.when(count < 7, F.array(F.xxhash64(count, line))).otherwise(any_of)
+    worded = (2 * (count - fields(line)) >= count) & line.rlike(r"\p{L}")
+    return F.when(worded, found).otherwise(F.array().cast("array<bigint>"))
 
 
-def marks(line: Column, template: Column) -> Column:
+def marks(words: Column, template: Column) -> Column:
     """Up to ``MARKS`` of a masked line's word pairs: the pair's hash above that of the line's template."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+    of_line = F.coalesce(template, F.xxhash64(words)).bitwiseAND(F.lit(0xFFFFFFFF))
+    least = F.slice(F.sort_array(pairs), 1, MARKS)
+    return _bound(of_line, lambda own: F.transform(least, lambda pair: F.shiftleft(pair, 32).bitwiseOR(own)))
 
-    def least(words: Column) -> Column:
-        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-        return F.slice(F.sort_array(F.array_distinct(pairs)), 1, MARKS)
 
-    def marked(own: Column) -> Column:
-        return F.transform(_bound(F.split(line, " "), least), lambda pair: F.shiftleft(pair, 32).bitwiseOR(own))
+def described(line: Column) -> Column:
+    """A struct with the templates and the marks of a line."""
 
-    return _bound(F.coalesce(template, F.xxhash64(line)).bitwiseAND(F.lit(0xFFFFFFFF)), marked)
+    def parts(of: Column) -> Column:
+        return _bound(
+            templates(of["line"], F.size(of["words"])),
+            lambda found: F.struct(found.alias("templates"), marks(of["words"], F.get(found, F.lit(0))).alias("marks")),
+        )
+
+    return _bound(masked(line), lambda m: _bound(F.struct(m.alias("line"), F.split(m, " ").alias("words")), parts))
 
 
 def differ(first: Column, second: Column) -> Column:
@@ -135,11 +135,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     documents of their own; rows with equal texts count as one.
     """
     require(docs, "doc_id", "text")
-
-    def described(line: Column) -> Column:
-        return _bound(templates(line), lambda found: F.struct(found.alias("templates"), marks(line, F.get(found, F.lit(0))).alias("marks")))
-
-    each = F.transform(F.split("text", "\n"), lambda line: _bound(masked(line), described))
+    each = F.transform(F.split("text", "\n"), described)
     texts = docs.where("text is not null").select(
         F.xxhash64("doc_id").alias("doc"), F.xxhash64("text").alias("content"), F.octet_length("text").alias("size"), each.alias("lines")
     )
