@@ -27,8 +27,8 @@ from sightline.llm.wordhash import blocks, mix, shingle_hashes, word_hashes
 HASH_FUNCTIONS = 126
 #: The chance that a pair at the threshold shares no band.
 MOST_MISSED = 1e-5
-#: Shingles of one side of a comparison; larger buckets are compared block by block.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles and texts of one side of a comparison; larger buckets are compared block by block.
+BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 2000
 
 
 def band_rows(threshold: float, values: int = 2 * HASH_FUNCTIONS, most_missed: float = MOST_MISSED) -> int:
@@ -120,7 +120,7 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
         .groupBy("texts", "x", "y")
         .agg(F.min("band").alias("band"), F.min("shingles").alias("shingles"))
     )
-    count = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")
+    count = F.ceil(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("texts") / BLOCK_TEXTS)).cast("int")
     kept = buckets.select("band", count.alias("blocks"))
     return entries.join(kept, "band").select(F.col("band").alias("bucket"), "text", "blocks")
 
@@ -145,7 +145,10 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         part = np.zeros((n, min(width, len(shared) - first)), np.float32)
         part[member[a:b], place[a:b] - first] = 1
         both += part @ part.T
-    linked = 100 * both.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :] - both)
+    linked = np.zeros((n, n), bool)
+    for k in range(n):
+        common = both[k].astype(np.int64)
+        linked[k] = 100 * common >= percent * (sizes[k] + sizes - common)
     np.fill_diagonal(linked, False)
     found, seen = [], np.zeros(n, bool)
     for root in range(n):
