@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import shutil
 import tempfile
 import uuid
@@ -26,13 +27,17 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 
 def write_shard(folder: str, number: int, keys: np.ndarray, values: np.ndarray) -> Shard:
-    """Write sorted ``keys`` and their rows of unsigned 32-bit ``values``; a rerun writes another file."""
+    """Write sorted ``keys`` and their rows of ``values``; a rerun writes another file.
+
+    Values take 32 bits each, or 64 in a file that holds larger ones.
+    """
+    width = "<u8" if values.size and values.max() > 0xFFFFFFFF else "<u4"
     store, root = pyarrow.fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     name = f"{uuid.uuid4().hex}.hashes"
     with store.open_output_stream(f"{root}/{name}", compression=None) as file:
         file.write(keys.astype("<u8").tobytes())
-        file.write(np.minimum(values, 0xFFFFFFFF).astype("<u4").tobytes())
+        file.write(values.astype(width).tobytes())
     return Shard(number, name, len(keys), values.shape[1])
 
 
@@ -55,7 +60,9 @@ class HashArrays:
                 copy.flush()
                 data = np.memmap(copy, np.uint8, "r")
             keys = data[: 8 * shard.rows].view("<u8")
-            self._parts[shard.number] = keys, data[8 * shard.rows :].view("<u4").reshape(shard.rows, shard.columns)
+            width = len(data) // shard.rows - 8
+            values = data[8 * shard.rows :].view(f"<u{width // shard.columns}")
+            self._parts[shard.number] = keys, values.reshape(shard.rows, shard.columns)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The values of each of the sorted ``keys``, 0 where it is missing."""
@@ -68,3 +75,9 @@ class HashArrays:
                 hit = own[at] == keys[a:b]
                 found[a:b][hit] = values[at[hit]]
         return found
+
+
+@functools.lru_cache(maxsize=4)
+def opened(folder: str, shards: tuple[Shard, ...], count: int) -> HashArrays:
+    """The same lookups for all tasks of a worker process, which so copies remote files once."""
+    return HashArrays(folder, list(shards), count)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline import storage
-from sightline.llm.hash_arrays import HashArrays, Shard, shard_of, write_shard
+from sightline.llm.hash_arrays import Shard, opened, shard_of, write_shard
 from sightline.llm.tables import require, stored
 from sightline.llm.wordhash import blocks, mix, word_hashes
 
@@ -207,7 +207,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(batches):
-        arrays = {kind: HashArrays(model.folder, files, model.shards) for kind, files in model.files.items()}
+        arrays = {kind: opened(model.folder, tuple(files), model.shards) for kind, files in model.files.items()}
         texts_trained = arrays["contexts"].find(np.array([START]))[0, 0]
         for batch in batches:
             for first, end, data, offsets in blocks(batch.column(1)):
