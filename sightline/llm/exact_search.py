@@ -9,6 +9,7 @@ order of their bounds until no other can enter the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +32,33 @@ def usable_vector(vector: Column) -> Column:
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     """Lists of numbers as rows; shorter ones end in zeros."""
     sizes = np.diff(column.offsets.to_numpy())
-    rows = np.zeros((len(column), width))
+    rows = np.zeros((len(column), width), np.int64)
     rows[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     return rows
 
 
-def approximation_file(vectors: DataFrame) -> tuple[DataFrame, int, int, int]:
-    """Store (vec_id, cells, vector) and return it with its lowest value, cell width and dimensions."""
+class Grid(NamedTuple):
+    """The cells: their lowest value, width and dimensions, and how far a bound in floating point may be off."""
+
+    low: int
+    width: int
+    size: int
+    error: float
+
+
+def approximation_file(vectors: DataFrame) -> tuple[DataFrame, Grid]:
+    """Store (vec_id, cells, vector) and return it with its grid."""
     zero = F.lit(0).cast("long")
     low, high, size = vectors.agg(
         F.min(F.least(zero, F.array_min("vector"))), F.max(F.greatest(zero, F.array_max("vector"))), F.max(F.size("vector"))
     ).first()
     low, high, size = low or 0, high or 0, size or 0
-    if max(high, -low) ** 2 * size >= 1 << 52:
-        raise ValueError("inner products of these vectors may exceed 52 bits")
     width = -(-(high - low + 1) // CELLS)
+    greatest = (max(high, -low) + width) ** 2 * size
+    if greatest >= 1 << 63:
+        raise ValueError("inner products of these vectors may exceed 64 bits")
+    # sums below 2**52 are exact; each of the size + 2 steps of a larger one rounds by at most 2**-53 of it
+    grid = Grid(low, width, size, 0.0 if greatest < 1 << 52 else greatest * (size + 2) * 2.0**-52)
 
     def quantise(batches):
         for batch in batches:
@@ -55,21 +68,21 @@ def approximation_file(vectors: DataFrame) -> tuple[DataFrame, int, int, int]:
                 [batch.column(0), pa.array([row.tobytes() for row in cells], pa.binary()), batch.column(1)], names=["vec_id", "cells", "vector"]
             )
 
-    return stored(vectors.mapInArrow(quantise, "vec_id long, cells binary, vector array<long>"), "approximations"), low, width, size
+    return stored(vectors.mapInArrow(quantise, "vec_id long, cells binary, vector array<long>"), "approximations"), grid
 
 
-def _search_block(file: DataFrame, low: int, width: int, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+def _search_block(file: DataFrame, grid: Grid, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
     """The best ``k`` candidates of each part of the file for each query."""
-    context, size = file.sparkSession.sparkContext, queries.shape[1]
+    context, (low, width, size, error) = file.sparkSession.sparkContext, grid
     sent = context.broadcast((ids, queries))
-    spread = (width - 1) * np.maximum(queries, 0).sum(1), (width - 1) * np.minimum(queries, 0).sum(1)
+    spread = (width - 1) * np.maximum(queries, 0).sum(1) + error, (width - 1) * np.minimum(queries, 0).sum(1) - error
 
     def bases(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each query's score with the lower corner of each vector's cell; its own row gets the least."""
         own_ids, own = sent.value
         cells = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(batch.num_rows, size)
         vec_ids = batch.column(0).to_numpy()
-        scores = own @ (low + width * cells.astype(np.float64)).T
+        scores = own.astype(np.float64) @ (low + width * cells.astype(np.float64)).T
         scores[own_ids[:, None] == vec_ids] = -np.inf
         return vec_ids, scores
 
@@ -106,7 +119,7 @@ def _search_block(file: DataFrame, low: int, width: int, ids: np.ndarray, querie
                         if upper[near[first]] < reached[query]:
                             break
                         some = near[first : first + 4 * k]
-                        more = np.stack([(exact[some] @ own[query]).astype(np.int64), vec_ids[some]], axis=1)
+                        more = np.stack([exact[some] @ own[query], vec_ids[some]], axis=1)
                         best = np.concatenate([best, more])
                         best = best[np.lexsort((best[:, 1], -best[:, 0]))][:k]
                         if len(best) == k:
@@ -130,16 +143,17 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     vectors count as ending in zeros. A query's own vec_id is no candidate.
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
     vec_id. Rows with a null vec_id take no part. Queries are searched in blocks
-    of bounded size.
+    of bounded size. Scores are exact; where one might not fit 64 bits, ValueError
+    is raised.
     """
     require(vectors, "vec_id", "vector")
     vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    file, low, width, size = approximation_file(vectors)
+    file, grid = approximation_file(vectors)
     found = file.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
 
     def search(rows: list) -> DataFrame:
-        matrix = _matrix(pa.array([r[1] for r in rows], pa.list_(pa.int64())), size)
-        return found.unionByName(stored(_search_block(file, low, width, np.array([r[0] for r in rows]), matrix, k), "found"))
+        matrix = _matrix(pa.array([r[1] for r in rows], pa.list_(pa.int64())), grid.size)
+        return found.unionByName(stored(_search_block(file, grid, np.array([r[0] for r in rows]), matrix, k), "found"))
 
     rows = []
     for row in queries.where("vec_id is not null").select("vec_id", "vector").toLocalIterator():
