@@ -22,7 +22,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "<": "c", "€": "e", "£": "l", "*": "aeiou",
-}
+}
 SEPARATORS = " ._-*~'"
 #: Log10 costs of the channel.
 LOOKALIKE_COST, SEPARATOR_COST, REPEAT_COST, DROPPED_SYMBOL_COST = 0.3, 0.1, 0.1, 4.0

@@ -29,15 +29,16 @@ SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 INDEX_SCHEMA = "page_id long, bundle string, frame_start long, frame_bytes long, record_start long, record_bytes long"
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
+def record_id(page_id: int, digest: str) -> str:
+    """The same for equal payloads of one page only."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{digest}')}>"
 
 
 def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """A response record with the payload, or a revisit record that names another page's."""
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(page_id, digest),
         "WARC-Target-URI": "".join((url or "").split()) or f"urn:page:{page_id}",
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -45,7 +46,7 @@ def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refe
     }
     if refers_to is not None:
         payload = b""
-        fields["WARC-Refers-To"] = record_id(refers_to)
+        fields["WARC-Refers-To"] = record_id(refers_to, digest)
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     fields["Content-Length"] = str(len(payload))
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
@@ -80,11 +81,12 @@ def read_seek_table(file) -> list[tuple[int, int]]:
 
 
 def first_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, digest, refers_to): refers_to is the smallest page with the same payload, if another."""
-    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    digests = stored(
-        pages.select(F.col("page_id").cast("long"), F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("bytes")), "payload-digests"
-    )
+    """One row per page and payload digest with refers_to, the smallest page with the same payload, if another.
+
+    Takes page_id, html and digest.
+    """
+    size = F.octet_length(F.coalesce("html", F.lit("")))
+    digests = stored(pages.select("page_id", "digest", size.alias("bytes")).distinct(), "payload-digests")
     shared = digests.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_page"), F.count("*").alias("n"))
     found = digests.join(shared.where("n > 1").drop("n"), "digest", "left")
     return found.select("page_id", "digest", F.when(F.col("first_page") != F.col("page_id"), F.col("first_page")).alias("refers_to"))
@@ -95,7 +97,8 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 
     Takes page_id, url and html; null html is an empty payload. Of pages with
     equal payloads of at least 100 bytes, that with the smallest page_id is
-    stored and the others refer to it. A task that is run again writes a bundle
+    stored and the others refer to it. Each row has its own record, also where
+    rows repeat a page_id. A task that is run again writes a bundle
     of its own; only bundles that the index names belong to the archive.
     """
     require(pages, "page_id", "url", "html")
@@ -134,7 +137,8 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
             file.write(seek_table(frames))
 
     named = pages.where("page_id is not null").select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    records = named.join(first_pages(named), "page_id")
+    named = named.withColumn("digest", F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256))
+    records = named.join(first_pages(named), ["page_id", "digest"])
     return stored(records.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(write, INDEX_SCHEMA), "archive-index")
 
 
@@ -197,7 +201,7 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     read = stored(read.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload"), "archived-records")
     held = read.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("held_by"), F.col("payload_bytes").alias("held_bytes")
-    )
+    ).distinct()
     return read.join(held, "refers_to", "left").select(
         "page_id", F.coalesce("payload_bytes", "held_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("held_by").alias("refers_to")
     )

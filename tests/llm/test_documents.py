@@ -12,8 +12,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from sightline import storage
 from sightline.llm.components import connected_components
 from sightline.llm.decontaminate import alignment_score, contaminated_documents
+from sightline.llm.hash_arrays import opened, write_shard
 from sightline.llm.language_model import score_texts, train_language_model
 from sightline.llm.line_templates import drop_recurring_lines
 from sightline.llm.near_duplicates import near_duplicates
@@ -52,6 +54,24 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_a_bucket_of_many_short_near_copies_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("sightline.llm.near_duplicates.BLOCK_TEXTS", 50)
+    pick = random.Random(4)
+    page = prose(pick, 60).split()
+    copies = [" ".join([*page[:-1], f"end{n}"]) for n in range(400)]
+    rows = near_duplicates(documents(spark, [*copies, *(prose(pick, 60) for _ in range(20))]), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {n: 0 if n < 400 else n for n in range(420)}
+
+
+def test_hash_arrays_hold_counts_of_any_size(spark):
+    folder = storage.work_dir(spark, "hash-arrays-test")
+    keys = np.array([3, 5, 1 << 62], np.uint64)
+    for counts in ([1, 2, 3], [1, 6_000_000_000, 3]):
+        values = np.array([counts, counts], np.int64).T
+        arrays = opened(folder, (write_shard(folder, 0, keys, values),), 1)
+        assert arrays.find(np.array([4, 5, 1 << 62], np.uint64)).tolist() == [[0, 0], [counts[1]] * 2, [3, 3]]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(100, 160)] + [(7, n) for n in range(200, 260)] + [(5, 5)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
