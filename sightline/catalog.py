@@ -25,9 +25,11 @@ from sightline.operators.ranking import ordered_preview, top_n_lists
 from sightline.plans import (
     backfill,
     dimension,
+    item_names,
     labelled_archive,
     load,
     log_audit,
+    log_profile,
     ranking_updates,
     reports,
     trends,
@@ -252,6 +254,18 @@ def detector_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     return log_audit.detector_evaluation(_feed(spark, tables))
 
 
+def camera_silence_report(spark: SparkSession, tables: str) -> DataFrame:
+    return log_profile.camera_silences(_feed(spark, tables))
+
+
+def payload_schema_report(spark: SparkSession, tables: str) -> DataFrame:
+    return log_profile.payload_fields(_feed(spark, tables))
+
+
+def item_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    return item_names.item_name_variants(_detections(spark, tables))
+
+
 def ranking_updates_job(spark: SparkSession, tables: str) -> DataFrame:
     root = f"{work_dir(spark, 'ranking_updates_job')}/updates"
     ranking_updates.publish_ranking_updates(_feed(spark, tables), _locations(spark, tables), root, TOP_X)
