@@ -153,10 +153,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = FITTED_DOCUMENT
     return ToxicityModel(characters, features, evidence, _logistic(table[:, :4], table[:, 4]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity``, a probability from 0 to 1 that depends on the text alone.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` with ``column``, a probability from 0 to 1 that depends on the text alone.
 
-    A null text scores like an empty one.
+    A null text scores like an empty one. A column of that name is replaced.
     """
     require(docs, "text")
     sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
@@ -169,4 +169,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         x = np.concatenate([np.zeros((0, 4)), *parts])
         return pa.array(1 / (1 + np.exp(-np.clip(x @ own.weights, -30, 30))))
 
-    return docs.withColumn("toxicity", toxicity(F.col("text").cast("string")))
+    return docs.withColumn(column, toxicity(F.col("text").cast("string")))
