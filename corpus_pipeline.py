@@ -22,7 +22,8 @@ from sightline.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text scores below the toxicity threshold."""
     model = fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < THRESHOLD).select(docs.columns)
+    score = "_".join(["score", *docs.columns])  # no column has this name
+    return score_toxicity(docs, model, score).where(F.col(score) < THRESHOLD).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
