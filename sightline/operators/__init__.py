@@ -1,7 +1,7 @@
 """Generic DataFrame operators; column names come from the caller."""
 
 from sightline.operators.counts import count_by, hot_keys, key_shares, salted_count
-from sightline.operators.dedup import keep_first
+from sightline.operators.dedup import deal_by_key, keep_first
 from sightline.operators.joins import (
     JOIN_STRATEGIES,
     distinct_keys,
@@ -16,6 +16,7 @@ from sightline.operators.ranking import flatten_ranked, ordered_preview, top_n_l
 __all__ = [
     "JOIN_STRATEGIES",
     "count_by",
+    "deal_by_key",
     "distinct_keys",
     "drop_listed",
     "enrich",

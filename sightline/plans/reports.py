@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions.columns import seconds_between, utc_date
+from sightline.operators.dedup import deal_by_key
 from sightline.operators.joins import distinct_keys, drop_listed, fits_broadcast
 from sightline.plans.top_items import earliest_detections, in_known_locations
 from sightline.sources.feed import decode_feed, one_per_message, valid_messages
@@ -26,9 +27,9 @@ def duplicate_detections(detections: DataFrame) -> DataFrame:
     equal to null; ``conflicting`` is whether the copies disagree on location
     or item. Rows are dealt by id once, which serves both groupings.
     """
+    identified = detections.where(F.col(S.DETECTION).isNotNull())
     versions = (
-        detections.where(F.col(S.DETECTION).isNotNull())
-        .repartition(S.DETECTION)
+        deal_by_key(identified, S.DETECTION, detections.count())
         .groupBy(S.DETECTION, S.LOCATION, S.ITEM, S.DETECTED_AT)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
@@ -131,7 +132,7 @@ def retry_window_profile(feed: DataFrame) -> DataFrame:
     counted twice by the stream. A message delivered twice counts once; its
     copies carry the same id, so rows are dealt by id only once.
     """
-    dealt = valid_messages(decode_feed(feed)).repartition(S.DETECTION)
+    dealt = deal_by_key(valid_messages(decode_feed(feed)), S.DETECTION, feed.count())
     messages = dealt.dropDuplicates([S.DETECTION, "feed_partition", "feed_offset"])
     return (
         messages.groupBy(S.DETECTION)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from sightline import catalog
+from sightline.operators import dedup
+from sightline.plans import reports
 from tests.conftest import tables
+from tests.helpers import sightings
 
 
 def plan_text(df) -> str:
@@ -55,3 +58,11 @@ def test_dimension_over_the_bound_is_not_broadcast(spark):
     large = plan_text(keep_listed(facts, keys, S.LOCATION, max_bytes=1))
     assert "BroadcastHashJoin" in small
     assert "SortMergeJoin" in large and "BroadcastExchange" not in large.split("== Initial Plan ==")[-1]
+
+
+def test_duplicates_are_grouped_in_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 10)
+    rows = sightings(spark, [(n % 400, n, 1, "car") for n in range(770)])
+    report = reports.duplicate_detections(rows)
+    assert "hashpartitioning(detection_oid" in plan_text(report) and ", 77)" in plan_text(report)
+    assert report.count() == 370
