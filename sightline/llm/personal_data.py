@@ -17,7 +17,6 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -27,8 +26,8 @@ from pyspark.sql import functions as F
 from sightline.llm.tables import require, stored
 
 KINDS = ("email", "ip", "card", "phone")
-#: Examples that the trees are fitted on, half of each class: two thirds for the trees, the rest for the threshold.
-FITTED_SPANS = 20_000
+#: The threshold is a multiple of one over this.
+CHANCE_STEPS = 10_000
 #: Share of selected spans that must be personal data when the threshold is set.
 LEAST_PRECISION = 0.98
 #: Characters looked at on either side of a span.
@@ -210,40 +209,47 @@ def scan_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _judge(scanned: DataFrame, most: int):
-    """Fit the trees on a bounded sample and return (model, threshold), or None without two classes.
+def known_examples(scanned: DataFrame) -> DataFrame:
+    """(personal, features, fitted, weight): every example of the texts, equal ones as one row with their number as weight.
+
+    Proposals count against, unless they look just like a rewritten span. Two
+    thirds are for the trees (``fitted``), the rest for the threshold.
+    """
+    proposal = F.transform("proposed", lambda p: F.struct(F.lit(None).cast("double").alias("personal"), p["shape"].alias("shape"), p["features"].alias("features")))
+    known = scanned.select("row", F.posexplode(F.concat("examples", proposal)).alias("place", "e")).select(
+        "e.*", (F.pmod(F.xxhash64("row", "place"), F.lit(3)) < 2).alias("fitted")
+    )
+    counted = known.groupBy("personal", "shape", "features", "fitted").agg(F.count("*").cast("double").alias("weight"))
+    alike = counted.where("personal = 1").select("shape").distinct().withColumn("alike", F.lit(True))
+    told = counted.join(alike, "shape", "left").where("personal is not null or alike is null")
+    return told.groupBy(F.coalesce("personal", F.lit(0.0)).alias("personal"), "features", "fitted").agg(F.sum("weight").alias("weight"))
+
+
+def _judge(scanned: DataFrame):
+    """Fit the trees on all examples and return (model, threshold), or None without two classes.
 
     Precision is estimated as if looser forms were as frequent in the texts as the
     examples made of them; the threshold never falls below even odds.
     """
-    proposal = F.transform("proposed", lambda p: F.struct(F.lit(None).cast("double").alias("personal"), p["shape"].alias("shape"), p["features"].alias("features")))
-    known = scanned.select("row", F.posexplode(F.concat("examples", proposal)).alias("place", "e")).select("e.*", F.xxhash64("row", "place").alias("part"))
-    personal = F.coalesce("personal", F.lit(0.0))
-    total = {r["side"]: r["count"] for r in known.groupBy(personal.alias("side")).count().collect()}
-    if len(total) < 2:
-        return None
-    for_it, against = (known.where(personal == side).orderBy("part").limit(most // 2) for side in (1.0, 0.0))
-    sample = stored(for_it.unionByName(against), "judged-spans")
-    alike = sample.where("personal = 1").select("shape").distinct().withColumn("alike", F.lit(True))
-    known = sample.join(alike, "shape", "left").where("personal is not null or alike is null")
-    known = known.select(personal.alias("personal"), array_to_vector("features").alias("features"), F.pmod("part", F.lit(3)).alias("part"))
-    fitted = known.where("part < 2")
+    known = stored(known_examples(scanned), "judged-spans").withColumn("features", array_to_vector("features"))
+    fitted = known.where("fitted")
     if fitted.select("personal").distinct().count() < 2:
         return None
-    model = GBTClassifier(labelCol="personal", maxIter=10, maxDepth=4, stepSize=0.3, seed=1, cacheNodeIds=False).fit(fitted)
-    rest = model.transform(known.where("part = 2")).select("personal", vector_to_array("probability")[1].alias("p")).toArrow()
-    right, chance = rest["personal"].to_numpy(), rest["p"].to_numpy()
-    order = np.argsort(-chance, kind="stable")
-    right, chance = right[order], chance[order]
-    # each sampled row stands for as many as its side has in all texts
-    stands_for = [total[side] / min(total[side], most // 2) for side in (0.0, 1.0)]
-    hits, misses = np.cumsum(right) * stands_for[1], np.cumsum(1 - right) * stands_for[0]
-    last = np.append(np.diff(chance) != 0, True)[: len(chance)]  # equal chances are selected together
-    good = np.flatnonzero((hits >= LEAST_PRECISION * (hits + misses)) & last & (chance >= 0.5))
-    return (model, float(chance[good[-1]])) if len(good) else None
-
-
-def find_personal_data(docs: DataFrame, most_fitted: int = FITTED_SPANS) -> DataFrame:
+    model = GBTClassifier(labelCol="personal", weightCol="weight", maxIter=10, maxDepth=4, stepSize=0.3, seed=1, cacheNodeIds=False).fit(fitted)
+    step = F.floor(vector_to_array("probability")[1] * CHANCE_STEPS).alias("step")
+    # at most one row per step, however many examples there are
+    per_step = model.transform(known.where("not fitted")).groupBy(step).agg(
+        F.sum(F.col("weight") * F.col("personal")).alias("hits"), F.sum("weight").alias("chosen")
+    )
+    hits, chosen, least = 0.0, 0.0, None
+    for row in per_step.where(F.col("step") >= CHANCE_STEPS // 2).orderBy(F.desc("step")).collect():
+        hits, chosen = hits + row["hits"], chosen + row["chosen"]
+        if hits >= LEAST_PRECISION * chosen:
+            least = row["step"] / CHANCE_STEPS
+    return None if least is None else (model, least)
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in each whole text; null counts as empty.
 
     Takes doc_id and text and returns per row: doc_id, n_email, n_ip, n_card,
@@ -254,7 +260,7 @@ def find_personal_data(docs: DataFrame, most_fitted: int = FITTED_SPANS) -> Data
     """
     require(docs, "doc_id", "text")
     scanned = stored(scan_texts(docs).withColumn("row", F.monotonically_increasing_id()), "scanned-texts")
-    judge = _judge(scanned, most_fitted)
+    judge = _judge(scanned)
     if judge:
         model, least = judge
         proposals = scanned.select("row", F.explode("proposed").alias("p")).select("row", "p.*")

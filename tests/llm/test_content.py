@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sightline import storage
 from sightline.llm.deobfuscate import Restorer, character_model
 from sightline.llm.exact_search import exact_top_k, usable_vector
-from sightline.llm.personal_data import base_spans, find_personal_data, passes_luhn
+from sightline.llm.personal_data import base_spans, find_personal_data, known_examples, passes_luhn, scan_texts
 from sightline.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from sightline.llm.warc import archived_pages, parse_record, read_records, read_seek_table, write_archive
 from tests.llm.texts import ODD, documents
@@ -106,6 +106,15 @@ def test_looser_forms_of_personal_data_are_found(spark):
     assert sum(map(bool, found[500:])) <= 0.02 * len(clean)
 
 
+def test_looser_forms_are_learnt_from_every_example(spark):
+    # Addresses made up for the test; each is rewritten into eight forms.
+    texts = [f"write to name{n}@mail{n % 7}.example today" for n in range(3000)]
+    scanned = scan_texts(documents(spark, texts)).withColumn("row", F.monotonically_increasing_id())
+    made = scanned.select(F.sum(F.size("examples"))).first()[0]
+    assert made > 20_000
+    assert known_examples(scanned).agg(F.sum("weight")).first()[0] == made
+
+
 def test_archives_are_seekable_and_read_back_whole(spark):
     long = "<p>é</p>" * 40
     html = [None, "", "short", "short", long, long, long, "\r\n\r\n" * 30, "x" * 3_000_000, long + "!"]
