@@ -12,7 +12,8 @@ from sightline.operators.joins import enrich, one_row_per_key
 from sightline.plans.dimension import UPSERT, known_changes
 from sightline.plans.log_audit import kept_messages
 from sightline.sources.feed import decode_feed, valid_messages
-from sightline.storage import latest_version, publish_version
+from sightline.storage import latest_version, publish_version, read_folders
+from sightline.streaming.archive import deal_by_folder
 
 EVENT_DATE = "event_date"
 LABELLED_SCHEMA = T.StructType(
@@ -66,11 +67,14 @@ def labelled_detections(feed: DataFrame, locations: DataFrame, changes: DataFram
 def write_labelled_archive(feed: DataFrame, locations: DataFrame, changes: DataFrame, root: str) -> str:
     """Replace the archive under ``root``: folders by event date, then location.
 
-    Rows are dealt by folder with a rebalancing shuffle, which splits a hot
-    folder over several files and merges small partitions.
+    All tasks share the folders, since creating them takes longer than writing
+    their rows; a hot folder is split over several files.
     """
-    rows = labelled_detections(feed, locations, changes).hint("rebalance", EVENT_DATE, S.LOCATION)
-    return publish_version(rows, root, partition_by=(EVENT_DATE, S.LOCATION))
+    rows = labelled_detections(feed, locations, changes).persist()
+    try:
+        return publish_version(deal_by_folder(rows, S.DETECTED_AT), root, partition_by=(EVENT_DATE, S.LOCATION))
+    finally:
+        rows.unpersist()
 
 
 def read_labelled_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -78,4 +82,4 @@ def read_labelled_archive(spark: SparkSession, root: str) -> DataFrame:
     version = latest_version(spark, root)
     if version is None:
         return spark.createDataFrame([], LABELLED_SCHEMA)
-    return spark.read.schema(LABELLED_SCHEMA).parquet(version).select(*LABELLED_SCHEMA.fieldNames())
+    return read_folders(spark, LABELLED_SCHEMA, version, [version]).select(*LABELLED_SCHEMA.fieldNames())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sightline import schemas as S
 from sightline.functions.columns import utc_date
-from sightline.plans import dimension, reports
+from sightline.plans import dimension, labelled_archive, reports
 from sightline.plans.job import main, parse_args, run_top_items_job
 from sightline.sources.feed import decode_feed, quarantined, valid_messages
 from sightline.sources.parquet import read_replaced, replace_parquet, write_parquet, write_sorted_within_files
@@ -291,3 +291,17 @@ def test_sorted_partition_write_orders_each_file_on_real_tables(spark):
         rows = pq.read_table(name.replace("file://", "")).to_pylist()
         keys = [(r[S.LOCATION], r[S.RANK]) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_all_tasks_share_the_folders_of_the_labelled_archive(spark, scratch):
+    # Messages made up for the test: one detection in each of 40 places.
+    rows = spark.range(40).select(
+        F.lit(0).alias("feed_partition"), F.col("id").alias("feed_offset"), F.timestamp_seconds(F.lit(1_775_001_605)).alias("published_at"),
+        F.lit(None).cast("string").alias("message_key"),
+        F.format_string('{"detection_oid":%d,"geographical_location_oid":%d,"item_name":"car","timestamp_detected":1775001600}', "id", "id").alias("payload"),
+    )
+    changes = spark.createDataFrame([], f"change_id long, change_type string, {S.LOCATION} long, {S.LABEL} string, changed_at timestamp")
+    path = labelled_archive.write_labelled_archive(rows, locations(spark, range(40)), changes, scratch)
+    files = glob.glob(f"{path}/*/*/*.parquet")
+    assert len(files) == 40 and len({os.path.basename(f) for f in files}) > 1
+    assert labelled_archive.read_labelled_archive(spark, scratch).count() == 40
