@@ -5,15 +5,16 @@ from __future__ import annotations
 import functools
 import json
 import os
+import string
+import struct
 import unicodedata
 from collections.abc import Iterable
-from itertools import chain
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.normalizers import ByteLevel
 
-#: Words whose ids a worker keeps (about 200 bytes each); beyond it the cache starts anew.
+#: Words whose ids a worker keeps (about 200 bytes each); beyond it the next text starts the cache anew.
 CACHED_WORDS = 400_000
 
 
@@ -22,6 +23,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _WordIds(dict[bytes, bytes]):
+    """Ids of words, each found when it is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._merge = tokenizer.model.tokenize
+        self._byte_letters = ByteLevel().normalize_str
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = unicodedata.normalize("NFC", word.decode()).lower()
+        core = text.rstrip(string.punctuation)
+        if not core.isalpha() or max(core) >= "ɐ":
+            ids = _packed(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        elif core != text:
+            # Letters and the punctuation behind them are never merged.
+            ids = self[core.encode()] + self[text[len(core) :].encode()]
+        else:
+            # Letters alone need no normalising or splitting once they are lower case.
+            letters = core if core.isascii() else self._byte_letters(core)
+            ids = _packed([token.id for token in self._merge(letters)])
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Encodes texts with a BPE tokenizer that lower-cases and drops white space.
 
@@ -34,55 +63,20 @@ class WordTokenizer:
     def __init__(self, path: str):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         steps = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
-        suffix = spec["model"].get("end_of_word_suffix")
-        if steps != ["NFC", "Replace", "Lowercase"] or not suffix:
+        if steps != ["NFC", "Replace", "Lowercase"] or not spec["model"].get("end_of_word_suffix"):
             raise ValueError("the tokenizer must lower-case, drop white space and mark word ends")
-        self._whole = Tokenizer.from_file(path)
-        self._ends = np.zeros(max(spec["model"]["vocab"].values()) + 1, bool)
-        self._ends[[i for piece, i in spec["model"]["vocab"].items() if piece.endswith(suffix)]] = True
-        # Letters alone need no normalising or splitting once they are lower case.
-        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        spec |= {
-            "normalizer": None,
-            "added_tokens": [],
-            "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]},
-        }
-        self._letters = Tokenizer.from_str(json.dumps(spec))
-        self._known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain, rest = [], []
-        for word in words:
-            text = unicodedata.normalize("NFC", word.decode()).lower()
-            core = text.rstrip(".,")
-            if core.isalpha() and max(core) < "ɐ":
-                plain.append((word, core, text[len(core) :]))
-            else:
-                rest.append(word)
-        for word, coded in zip(rest, self._whole.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)):
-            self._known[word] = np.array(coded.ids, "<u4").tobytes()
-        tails = {t: np.array(self._whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in {p[2] for p in plain}}
-        for k in range(0, len(plain), 1000):
-            some = plain[k : k + 1000]
-            ids = np.array(self._letters.encode(" ".join(p[1] for p in some), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self._ends[ids]) + 1
-            if len(ends) != len(some):
-                raise ValueError("a word of letters has no end in the vocabulary")
-            data, start = ids.tobytes(), 0
-            for (word, _, tail), end in zip(some, (4 * ends).tolist()):
-                self._known[word] = data[start:end] + tails[tail]
-                start = end
+        self._known = _WordIds(Tokenizer.from_file(path))
 
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
-        # Lower-casing first would turn other strings into special tokens.
-        words = [(t if b"|>" in t else t.lower()).split() for t in texts]
-        fresh = set(chain.from_iterable(words)) - self._known.keys()
-        if len(self._known) + len(fresh) > CACHED_WORDS:
-            self._known.clear()
-            fresh = set(chain.from_iterable(words))
-        self._learn(list(fresh))
-        return [b"".join(map(self._known.__getitem__, w)) for w in words]
+        coded = []
+        for text in texts:
+            if len(self._known) > CACHED_WORDS:
+                self._known.clear()
+            # Lower-casing first would turn other strings into special tokens.
+            words = (text if b"|>" in text else text.lower()).split()
+            coded.append(b"".join(map(self._known.__getitem__, words)))
+        return coded
 
 
 @functools.lru_cache(maxsize=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -21,7 +22,7 @@ from sightline.llm.line_templates import drop_recurring_lines
 from sightline.llm.near_duplicates import near_duplicates
 from sightline.llm.packing import pack_documents, plan_sequences
 from sightline.llm.token_counts import UnigramPieces, count_tokens, word_token_counts
-from sightline.llm.tokens import tokenizer_file
+from sightline.llm.tokens import WordTokenizer, tokenizer_file
 from tests.llm.texts import ODD, documents, prose
 
 
@@ -97,6 +98,25 @@ def test_packing_cuts_only_long_texts_and_leaves_no_gap(spark):
     assert pack_documents(documents(spark, []), path).isEmpty()
 
 
+def test_ids_of_words_equal_those_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr("sightline.llm.tokens.CACHED_WORDS", 100)
+    pick, path = random.Random(5), tokenizer_file("word_bpe_49k.json")
+    parts = ["the", "Straße", "ÉTÉ", "e\u0301", "İ", "漢字", "'s", "'", ".", ",", "»", "###", "|>", "<|endoftext|>", "<|ENDOFTEXT|>", "7", "½", " ", "\n", "\u00a0", "\x1c"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(12))) for _ in range(3000)]
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert WordTokenizer(path).encode(t.encode() for t in texts) == [np.array(w.ids, "<u4").tobytes() for w in whole]
+
+
+def test_a_short_text_is_encoded_as_fast_when_many_words_are_known():
+    tokenizer = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
+    letters = str.maketrans("0123456789", "aeioubdlnt")
+    tokenizer.encode([" ".join(map(str, range(200_000))).translate(letters).encode()])
+    began = time.process_time()
+    for _ in range(500):
+        tokenizer.encode([b"a few words"])
+    assert time.process_time() - began < 0.2
+
+
 def test_two_pieces_take_the_place_of_one_where_they_fit_more_tightly():
     # greedy filling gives 6 + 3 and a gap of 1; 2 + 2 fills it
     slots = plan_sequences({6: 1, 3: 1, 2: 2}, 10)
